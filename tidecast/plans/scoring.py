@@ -8,19 +8,19 @@ batch of model rows at a time.
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidecast.model import batch
 from tidecast.functions.model_terms import (
     Z_95, interval_half_width, scaled_time, score_columns, seasonal_part, seasonal_slices, trend,
     trend_variance,
 )
 
+cloudpickle.register_pickle_by_value(batch)
+
 HORIZON = 15
 MODEL_KEY = ("run_id", "store", "item")
 SAVED_COLUMNS = ["run_id", "store", "item", "start", "t_scale", "y_scale", "k", "m", "sigma_obs",
@@ -121,43 +121,6 @@ def forecast_components(models: DataFrame, horizon: int = HORIZON, keys=MODEL_KE
 SIMULATION_DRAWS = 10_000
 
 
-def _simulate_batch(pdf: pd.DataFrame, horizon: int, draws: int, lower_q: float, upper_q: float) -> pd.DataFrame:
-    """Quantiles of simulated forecasts for a batch of models (one row each).
-
-    For each model: future slope changes arrive as a Poisson process at rate S
-    per unit of scaled time over (1, t_max], with Laplace(0, mean |delta|) sizes;
-    a normal noise term with the model's sigma is added.  The generator is
-    seeded from the model key so a retried task draws the same numbers."""
-    out = []
-    for r in pdf.itertuples(index=False):
-        seed = zlib.crc32(f"{r.run_id}|{int(r.store)}|{int(r.item)}".encode())
-        rng = np.random.default_rng(seed)
-        t = np.asarray(r.t, dtype=np.float64)
-        base = np.asarray(r.yhat_scaled, dtype=np.float64)
-        cps = np.asarray(r.changepoints_t if r.changepoints_t is not None else [], dtype=np.float64)
-        delta = np.asarray(r.delta if r.delta is not None else [], dtype=np.float64)
-        s = len(cps)
-        b = float(np.mean(np.abs(delta))) if s else 0.0
-        t_max = float(t.max())
-        dev = np.zeros((draws, len(t)))
-        if s and t_max > 1.0:
-            counts = rng.poisson(s * (t_max - 1.0), size=draws)
-            total = int(counts.sum())
-            owner = np.repeat(np.arange(draws), counts)
-            when = 1.0 + rng.random(total) * (t_max - 1.0)
-            size = rng.laplace(0.0, b, size=total)
-            for i, ti in enumerate(t):
-                contrib = size * np.maximum(ti - when, 0.0)
-                dev[:, i] = np.bincount(owner, weights=contrib, minlength=draws)
-        noise = rng.normal(0.0, float(r.sigma_obs), size=(draws, len(t)))
-        sims = float(r.y_scale) * (base[None, :] + dev + noise)
-        lo = np.quantile(sims, lower_q, axis=0)
-        hi = np.quantile(sims, upper_q, axis=0)
-        for i in range(len(t)):
-            out.append((r.run_id, int(r.store), int(r.item), r.forecast_date[i], float(r.y_scale) * base[i], lo[i], hi[i]))
-    return pd.DataFrame(out, columns=["run_id", "store", "item", "forecast_date", "yhat", "yhat_lower", "yhat_upper"])
-
-
 SAMPLED_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("store", T.IntegerType()),
     T.StructField("item", T.IntegerType()), T.StructField("forecast_date", T.DateType()),
@@ -189,6 +152,6 @@ def sampled_forecast_intervals(models: DataFrame, horizon: int = HORIZON, draws:
 
     def simulate(batches):
         for pdf in batches:
-            yield _simulate_batch(pdf, horizon, draws, lo_q, hi_q)
+            yield batch.simulate_intervals(pdf, draws, lo_q, hi_q)
 
     return per_model.mapInPandas(simulate, schema=SAMPLED_SCHEMA)
