@@ -59,7 +59,10 @@ def normalize_restaurant(col: Column) -> Column:
 def clean_orders(orders: DataFrame) -> DataFrame:
     """One row per order (copies are identical), restaurant trimmed and
     lower-cased, orders without a restaurant dropped, with the UTC date."""
-    once = orders.dropDuplicates(["order_id"])
+    # Copies are identical rows: a hash distinct after one shuffle on order_id,
+    # which the join with the lines then reuses.
+    once = (orders.select("order_id", "restaurant_id", "order_date", "total_amount")
+            .repartition("order_id").distinct())
     return (once.select("order_id", normalize_restaurant(F.col("restaurant_id")).alias("restaurant_id"),
                         date_of(orders, "order_date").alias("date"), "total_amount")
             .where(F.col("restaurant_id").isNotNull()))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.dates import date_of
+from tidecast.session import compute_partitions
 
 KEYS = ("store", "item")
 MIN_ROWS = 90
@@ -91,6 +92,9 @@ def training_series(sales: DataFrame, min_rows: int = MIN_ROWS, with_count: bool
     reuses this window's partitioning on (store, item) and no extra shuffle or
     join is needed."""
     daily = _daily_usable(sales)
+    # One exchange on the series key serves both the window and the grouped fit
+    # downstream; its partition count is fixed so the fit is spread over all cores.
+    daily = daily.repartition(compute_partitions(sales.sparkSession), "store", "item")
     w = Window.partitionBy("store", "item")
     out = (daily.withColumn("record_count", F.sum("rows").over(w))
            .where(F.col("record_count") >= min_rows)

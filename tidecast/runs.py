@@ -204,13 +204,8 @@ def build_demand_features(spark: SparkSession, data_dir: str, database: str = ST
     """Compute the feature view, append it to the feature table, and return the
     rows written by this run."""
     feats = FT.build_demand_features(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
-    run = uuid.uuid4().hex
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    path = warehouse_path(spark, f"demand_feature_batches/batch={run}")
-    feats.write.mode("error").parquet(path)
-    written = spark.read.parquet(path)
-    ST.write_features(written, ST.qualified(ST.FEATURE_TABLE_NAME, database))
-    return written
+    return ST.write_features(feats, ST.qualified(ST.FEATURE_TABLE_NAME, database), uuid.uuid4().hex)
 
 
 def _feature_file(spark, data_dir) -> DataFrame:
@@ -227,11 +222,7 @@ def ingest_feature_file(spark: SparkSession, data_dir: str, database: str = ST.D
     bad = _feature_file(spark, data_dir).where(FT.parse_event_time(F.col("order_date")).isNull())
     ST.write_side_table(bad.withColumn("quarantined_at", _ts(run_at)), ST.qualified("feature_quarantine", database))
     good = rows.where(F.col("event_timestamp").isNotNull())
-    path = warehouse_path(spark, f"feature_file_batches/batch={uuid.uuid4().hex}")
-    good.write.mode("error").parquet(path)
-    written = spark.read.parquet(path)
-    ST.write_features(written, ST.qualified(ST.FEATURE_TABLE_NAME, database))
-    return written
+    return ST.write_features(good, ST.qualified(ST.FEATURE_TABLE_NAME, database), uuid.uuid4().hex)
 
 
 def _parsed_features(spark, data_dir) -> DataFrame:

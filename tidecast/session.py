@@ -64,3 +64,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables of a job."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def compute_partitions(spark: SparkSession, per_core: int = 4) -> int:
+    """Partition count for CPU-heavy grouped work (the per-series fit).
+
+    Series data is small in bytes but costly to fit, so adaptive execution would
+    merge it into a few partitions and leave cores idle; a fixed count of a few
+    partitions per core keeps every core busy and is not merged."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism * per_core, shuffle)

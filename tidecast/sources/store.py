@@ -141,12 +141,15 @@ def load_models(spark: SparkSession, path: str, run_id: str | None = None) -> Da
     return df.where(F.col("run_id") == F.lit(run_id)) if run_id is not None else df
 
 
-def write_features(features: DataFrame, table: str, ttl_days: int = FEATURE_TTL_DAYS) -> None:
-    """Append feature rows to the feature table, recording their lifetime."""
+def write_features(features: DataFrame, table: str, batch: str, ttl_days: int = FEATURE_TTL_DAYS) -> DataFrame:
+    """Append feature rows to the feature table as partition ``batch``, recording
+    the features' lifetime on the table; returns the rows of that batch."""
     spark = features.sparkSession
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(FEATURES, {})}) USING parquet "
-              f"TBLPROPERTIES ('feature_ttl_days' = '{int(ttl_days)}')")
-    features.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES.fields]).write.insertInto(table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(FEATURES, {})}, `batch` string) USING parquet "
+              f"PARTITIONED BY (batch) TBLPROPERTIES ('feature_ttl_days' = '{int(ttl_days)}')")
+    (features.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES.fields], F.lit(batch).alias("batch"))
+     .write.insertInto(table))
+    return spark.table(table).where(F.col("batch") == F.lit(batch)).drop("batch")
 
 
 def write_side_table(rows: DataFrame, table: str) -> None:
