@@ -40,7 +40,7 @@ CHANGEPOINT_RANGE = 0.8
 
 # Floor on sigma: a series the model fits exactly would otherwise drive the
 # noise scale, and the objective, without bound towards zero.
-SIGMA_FLOOR = 1e-9
+SIGMA_FLOOR = 1e-6
 
 
 def fourier_terms(days: np.ndarray, enabled: tuple[bool, bool, bool] = (True, True, True)) -> np.ndarray:
@@ -109,6 +109,13 @@ def objective(y: np.ndarray, design: np.ndarray, theta: np.ndarray, sigma: float
     )
 
 
+def _solve(h: np.ndarray, rhs: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.solve(h, rhs)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(h, rhs, rcond=None)[0]
+
+
 def _sigma_update(rss: float, n: int) -> float:
     # Root of d/dsigma [n ln s + rss / (2 s^2) + s^2 / (2 * 0.25)] = 0.
     c = 1.0 / (SIGMA_PRIOR_SCALE ** 2)  # = 4 for the half-normal(0, 0.5) prior
@@ -158,7 +165,7 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
         h[np.diag_indices(p)] += ridge
         if n_delta:
             h[2 + np.arange(n_delta), 2 + np.arange(n_delta)] += dpen
-        theta = np.linalg.solve(h, cross / (sigma * sigma))
+        theta = _solve(h, cross / (sigma * sigma))
         sigma = _sigma_update(rss_of(theta), n)
         if n_delta:
             dpen = l1 / np.maximum(np.abs(theta[dsl]), 1e-12)
@@ -181,7 +188,7 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
             h = gram[np.ix_(idx, idx)] / (sigma * sigma)
             h[np.diag_indices(len(idx))] += ridge[idx]
             cand = np.zeros(p)
-            cand[idx] = np.linalg.solve(h, cross[idx] / (sigma * sigma) - lin[idx])
+            cand[idx] = _solve(h, cross[idx] / (sigma * sigma) - lin[idx])
             sigma = _sigma_update(rss_of(cand), n)
             obj = objective(y, design, cand, sigma, n_delta)
             if prev is not None and abs(prev - obj) < 1e-13:
