@@ -57,7 +57,8 @@ def rows_equal(left, right, rel=1e-9, abs_tol=1e-6):
     """Compare two row collections as multisets; floats within a tolerance."""
     a = [tuple(_norm(x, 12) for x in r) for r in left]
     b = [tuple(_norm(x, 12) for x in r) for r in right]
-    key = lambda r: repr(tuple(_norm(x, 3) if isinstance(x, float) else x for x in r))
+    key = lambda r: (repr(tuple(x for x in r if not isinstance(x, float))),
+                     repr(tuple(round(x, 2) for x in r if isinstance(x, float))))
     a.sort(key=key)
     b.sort(key=key)
     ok = len(a) == len(b) and all(_close(p, q, rel, abs_tol) for p, q in zip(a, b))

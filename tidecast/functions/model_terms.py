@@ -43,7 +43,8 @@ def seasonal_slices() -> dict[str, tuple[int, int]]:
 
 
 def seasonal_part(beta: Column, day_col: Column, lo: int = 0, hi: int | None = None) -> Column:
-    """Dot product of terms [lo, hi) with the same slice of ``beta``."""
+    """Dot product of terms [lo, hi) with the same slice of ``beta``; null when a
+    coefficient is missing, since the forecast cannot be computed then."""
     terms = seasonal_terms(day_col)
     hi = len(terms) if hi is None else hi
     total = F.lit(0.0)
@@ -59,7 +60,7 @@ def scaled_time(ds: Column, start: Column, t_scale: Column) -> Column:
 def trend(t: Column, k: Column, m: Column, delta: Column, changepoints: Column) -> Column:
     """Piecewise-linear trend k t + m + sum_j delta_j max(t - s_j, 0), scaled units."""
     breaks = F.aggregate(
-        F.zip_with(delta, changepoints, lambda d, s: d * F.greatest(t - s, F.lit(0.0))),
+        F.zip_with(delta, changepoints, lambda d, s: F.coalesce(d * F.greatest(t - s, F.lit(0.0)), F.lit(0.0))),
         F.lit(0.0),
         lambda acc, x: acc + x,
     )
@@ -68,7 +69,7 @@ def trend(t: Column, k: Column, m: Column, delta: Column, changepoints: Column)
 
 def mean_abs(arr: Column) -> Column:
     """Mean absolute value of an array; 0 for an empty or null array."""
-    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.abs(x))
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.coalesce(F.abs(x), F.lit(0.0)))
     return F.coalesce(F.try_divide(total, F.size(arr).cast("double")), F.lit(0.0))
 
 

@@ -52,8 +52,9 @@ def history_window(sales: DataFrame, end_date: Column | str | None = None, days:
 
 
 def usable(sales: DataFrame) -> DataFrame:
-    """Rows a model can use: store, item and sales all present."""
-    return sales.where(F.col("store").isNotNull() & F.col("item").isNotNull() & F.col("sales").isNotNull())
+    """Rows a model can use: store, item, sales (and the date) all present."""
+    return sales.where(F.col("store").isNotNull() & F.col("item").isNotNull() & F.col("sales").isNotNull()
+                       & F.col("date").isNotNull())
 
 
 def quarantine_reason() -> Column:
