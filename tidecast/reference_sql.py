@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_FOLDERS = (_ROOT / "operators" / "sql", _ROOT / "plans" / "sql")
+_FOLDERS = (_ROOT / "operators" / "sql", _ROOT / "plans" / "sql", _ROOT / "streaming" / "sql")
 
 
 def available() -> list[str]:
