@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidecast.functions.dates import date_of, is_weekend, midnight_utc, weekday0
 from tidecast.operators.orders import daily_item_sales, daily_revenue
 from tidecast.schemas import FEATURE_NAMES
+from tidecast.session import cut_lineage
 
 SERIES = ["restaurant_id", "item_id"]
 FEATURE_TTL_DAYS = 365
@@ -79,11 +80,17 @@ def restaurant_avg_revenue(orders: DataFrame) -> DataFrame:
     return out.select("restaurant_id", "date", "restaurant_avg_revenue")
 
 
-def build_demand_features(orders: DataFrame, items: DataFrame) -> DataFrame:
+def build_demand_features(orders: DataFrame, items: DataFrame, materialize: bool = False) -> DataFrame:
     """The demand feature view: per restaurant, item and day, lags, rolling
     statistics, item and restaurant averages (single precision) and calendar
-    values, keyed by midnight UTC of the day."""
+    values, keyed by midnight UTC of the day.
+
+    The daily table feeds both the series windows and the per-item averages;
+    with ``materialize`` it is computed once and saved in the checkpoint folder
+    instead of being derived from the order join twice."""
     daily = daily_item_sales(orders, items)
+    if materialize:
+        daily = cut_lineage(daily)
     series = add_demand_rolling(add_demand_lags(daily))
     feats = (series.join(item_avg_quantity_from_daily(daily), ["item_id", "date"], "left")
              .join(restaurant_avg_revenue(orders), ["restaurant_id", "date"], "left"))

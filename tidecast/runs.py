@@ -203,7 +203,7 @@ def restaurant_avg_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_demand_features(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
     """Compute the feature view, append it to the feature table, and return the
     rows written by this run."""
-    feats = FT.build_demand_features(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
+    feats = FT.build_demand_features(raw_orders(spark, data_dir), raw_order_items(spark, data_dir), materialize=True)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     return ST.write_features(feats, ST.qualified(ST.FEATURE_TABLE_NAME, database), uuid.uuid4().hex)
 
