@@ -160,7 +160,8 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
     sigma = 0.1
     dpen = np.full(n_delta, 400.0)
     theta = np.zeros(p)
-    for _ in range(mm_rounds):
+    last_obj = math.inf
+    for rnd in range(mm_rounds):
         h = gram / (sigma * sigma)
         h[np.diag_indices(p)] += ridge
         if n_delta:
@@ -169,6 +170,13 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
         sigma = _sigma_update(rss_of(theta), n)
         if n_delta:
             dpen = l1 / np.maximum(np.abs(theta[dsl]), 1e-12)
+        if rnd % 10 == 9:
+            # The rounds only locate the support; stop once they have settled
+            # (the polish below makes the solution exact).
+            obj = objective(y, design, theta, sigma, n_delta)
+            if last_obj - obj < 1e-7 * max(1.0, abs(obj)):
+                break
+            last_obj = obj
     best_theta, best_sigma = theta.copy(), sigma
     best_obj = objective(y, design, theta, sigma, n_delta)
 
