@@ -27,13 +27,16 @@ def split_holdout(series: DataFrame, horizon: int = HOLDOUT_DAYS) -> tuple[DataF
     return train, test
 
 
-def holdout_forecasts(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_rows: int = S.MIN_ROWS) -> DataFrame:
+def holdout_forecasts(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_rows: int = S.MIN_ROWS,
+                      yearly: bool = True, weekly: bool = True, daily: bool = True) -> DataFrame:
     """Test rows of every eligible series with the forecast of a model fitted on
     the series' other rows: store, item, ds, y, yhat, yhat_lower, yhat_upper
-    (all floored at 0), plus ``n_train``."""
+    (all floored at 0), plus ``n_train``.  The seasonal cycles can be switched
+    off; a yearly cycle fitted to less than a year of history extrapolates
+    poorly."""
     series = S.training_series(S.conform_sales(raw_sales), min_rows)
     train, test = split_holdout(series, horizon)
-    models = fit_models(train).where(F.col("status") == "ok")
+    models = fit_models(train, yearly, weekly, daily).where(F.col("status") == "ok")
     joined = test.join(models, ["store", "item"], "inner")
     sc = score_columns(F.col("ds"))
     half = interval_half_width(sc["t"])
@@ -45,23 +48,24 @@ def holdout_forecasts(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_row
     )
 
 
-def forecast_backtest(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_rows: int = S.MIN_ROWS) -> DataFrame:
+def forecast_backtest(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_rows: int = S.MIN_ROWS,
+                      yearly: bool = True, weekly: bool = True, daily: bool = True) -> DataFrame:
     """Per series: training and test row counts, MAE and MSE of the held-out days."""
-    rows = holdout_forecasts(raw_sales, horizon, min_rows)
+    rows = holdout_forecasts(raw_sales, horizon, min_rows, yearly, weekly, daily)
     err = F.col("y") - F.col("yhat")
     return rows.groupBy("store", "item").agg(
         F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"))
 
 
-def interval_coverage_backtest(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS,
-                               min_rows: int = S.MIN_ROWS) -> DataFrame:
+def interval_coverage_backtest(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_rows: int = S.MIN_ROWS,
+                               yearly: bool = True, weekly: bool = True, daily: bool = True) -> DataFrame:
     """Per series, and pooled over all series (store and item null): held-out
     rows, rows inside the 95% bounds, their share and the mean interval width.
 
     Both levels come from one grouping-sets aggregation, so the fit is planned
     once."""
-    rows = holdout_forecasts(raw_sales, horizon, min_rows)
+    rows = holdout_forecasts(raw_sales, horizon, min_rows, yearly, weekly, daily)
     inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("bigint")
     agg = rows.groupingSets([["store", "item"], []], "store", "item").agg(
         F.count(F.lit(1)).alias("n_test"), F.sum(inside).alias("covered"),
