@@ -131,3 +131,15 @@ def test_requests_parse_store_days_and_items(spark):
     assert len(per[1]) == 14 and sorted(set(i for i, _ in per[2])) == [2] and len(per[2]) == 2
     assert 3 not in per and 4 not in per and 5 not in per
     assert per[6] == [(1, D0)] or sorted(per[6]) == [(1, D0), (2, D0)]
+
+
+def test_generated_panel_is_complete_and_partition_free(spark):
+    from tidecast.sources.synthetic import generate_sales
+    a = generate_sales(spark, 20, 20, "2025-04-27", "2025-07-26")
+    rows = a.collect()
+    assert len(rows) == 36_400
+    assert all(r.sales >= 0 for r in rows)
+    mean = sum(r.sales for r in rows) / len(rows)
+    assert 80 < mean < 160
+    b = generate_sales(spark, 20, 20, "2025-04-27", "2025-07-26").repartition(13)
+    assert sorted(tuple(r) for r in b.collect()) == sorted(tuple(r) for r in rows)

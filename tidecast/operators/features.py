@@ -150,8 +150,8 @@ def features_as_of(entities: DataFrame, features: DataFrame, feature_cols=("dema
        seen, so a partition never holds more than one key-day.
     2. Earlier days: each key-day's best feature row is reduced to one row, and
        a window over one row per key and day (history length, not volume)
-       carries the latest earlier day's best row to the entity days that found
-       nothing on their own day.  An equi-join on (key, day) brings it back.
+       carries the latest earlier day's best row to every entity day.  An
+       equi-join on (key, day) brings it back; a same-day match wins.
     The age limit is checked last; the latest match is the only candidate.
     """
     tie = ["demand_lag_1", "demand_lag_7"]
@@ -181,7 +181,10 @@ def features_as_of(entities: DataFrame, features: DataFrame, feature_cols=("dema
 
     # Best feature row of each key and day (latest time, then tie-breaks).
     best_of_day = f.groupBy(*keys, "_day").agg(F.max(F.struct("event_timestamp", *tie, payload.alias("p"))).alias("_b"))
-    need = same_day.where(F.col("_m").isNull()).select(*keys, "_day").distinct()
+    # Every entity key-day gets the latest earlier day's best row; deriving the
+    # key-days from the entities directly keeps this branch independent of the
+    # same-day window, so that window runs once.
+    need = e.select(*keys, "_day").distinct()
     days = (best_of_day.select(*keys, "_day", F.lit(1).alias("_kind"), F.col("_b.p").alias("_p"))
             .unionByName(need.select(*keys, "_day", F.lit(0).alias("_kind"), null_payload.alias("_p"))))
     w_key = (Window.partitionBy(*keys).orderBy(F.col("_day").asc(), F.col("_kind").asc())

@@ -148,6 +148,16 @@ def quarantine_sales_rows(spark: SparkSession, data_dir: str, database: str = ST
     return spark.table(table).where(F.col("quarantined_at") == _ts(run_at)).drop("quarantined_at")
 
 
+def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded synthetic panel over the store x item pairs and the date span of
+    the sales table, for load tests and demos of the forecast jobs."""
+    from tidecast.sources.synthetic import generate_sales_for
+    sales = S.usable(_sales(spark, data_dir))
+    keys = sales.select("store", "item").distinct()
+    span = sales.select(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    return generate_sales_for(keys, span["lo"], span["hi"], seed)
+
+
 # --- orders --------------------------------------------------------------------
 
 def extract_order_lines(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
