@@ -3,7 +3,8 @@
 Orders are read as a file stream.  Re-sent orders are dropped by a streaming
 de-duplication on ``order_id`` whose state (the ids seen) lives in the
 checkpoint, so a restart resumes with the same memory.  Each micro-batch joins
-its new orders to their lines and sums them per restaurant, item and UTC day;
+its new orders to their lines (reading only the lines in the batch's order-id
+range) and sums them per restaurant, item and UTC day;
 the partial sums are written to a log partitioned by batch id.  Because an
 order is counted in exactly one batch, the daily table is the sum of the log
 over batches -- late orders land in their own day however late they arrive.
@@ -38,7 +39,16 @@ def start_daily_demand(spark: SparkSession, orders_path: str, items: DataFrame,
     orders = reader.parquet(folder).dropDuplicates(["order_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = clean_order_lines(batch, items)
+        # Read only the lines that can belong to this batch: the batch's order-id
+        # range is pushed into the line scan as literal bounds (row groups outside
+        # it are skipped by their statistics), then a semi-join keeps the lines of
+        # the batch's own orders.  Two numbers per batch reach the driver.
+        bounds = batch.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return
+        mine = items.where(F.col("order_id").between(int(bounds["lo"]), int(bounds["hi"])))
+        mine = mine.join(batch.select("order_id"), "order_id", "left_semi")
+        lines = clean_order_lines(batch, mine)
         partial = (lines.groupBy(*DAILY_KEYS)
                    .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"),
                         F.count_distinct("order_id").alias("orders")))
