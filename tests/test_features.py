@@ -81,3 +81,17 @@ def test_as_of_lookup_on_odd_tables_matches_brute_force(spark, data_root):
 def test_event_time_forms(spark, text, expected):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(parse_event_time(df.s).alias("t")).first().t == expected
+
+
+def test_feature_file_reads_csv_with_declared_schema(spark, tmp_path):
+    from tidecast.sources.feature_file import read_feature_file
+    # Made-up feature rows for the test.
+    text = ("restaurant_id,item_id,order_date,demand_lag_1,demand_lag_7,demand_rolling_mean_7,"
+            "demand_rolling_std_7,item_avg_quantity,restaurant_avg_revenue,day_of_week,is_weekend\n"
+            "rst-1,itm-1,2024-01-02T03:04:05Z,1.5,,3,NaN,4,100,1,0\n")
+    path = tmp_path / "f.csv"
+    path.write_text(text)
+    df = read_feature_file(spark, str(path), "csv")
+    r = df.first()
+    assert df.schema["demand_lag_1"].dataType.simpleString() == "float"
+    assert r.demand_lag_1 == 1.5 and r.demand_lag_7 is None and r.day_of_week == 1

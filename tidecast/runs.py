@@ -29,7 +29,7 @@ from tidecast.plans import forecasting as FC
 from tidecast.plans import scoring as SC
 from tidecast.plans import training as TR
 from tidecast.plans.modeling import fit_models as _fit_models
-from tidecast.schemas import FEATURE_FILE
+from tidecast.sources.feature_file import read_feature_file
 from tidecast.session import scratch_path
 from tidecast.sources import store as ST
 from tidecast.sources.tables import raw_order_items, raw_orders, raw_sales, read_table, saved_models, stored_forecasts
@@ -219,8 +219,7 @@ def build_demand_features(spark: SparkSession, data_dir: str, database: str = ST
 
 
 def _feature_file(spark, data_dir) -> DataFrame:
-    # The feature file is read with its declared schema, never an inferred one.
-    return spark.read.schema(FEATURE_FILE).parquet(os.path.join(data_dir, "feature_rows.parquet"))
+    return read_feature_file(spark, os.path.join(data_dir, "feature_rows.parquet"))
 
 
 def ingest_feature_file(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
