@@ -3,7 +3,7 @@ on the sf0.01 tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from conftest import duckdb_rows, rows_equal
+from rowcompare import duckdb_rows, rows_equal
 from tidecast import runs
 from tidecast.reference_sql import available, read_sql
 
