@@ -143,3 +143,20 @@ def test_generated_panel_is_complete_and_partition_free(spark):
     assert 80 < mean < 160
     b = generate_sales(spark, 20, 20, "2025-04-27", "2025-07-26").repartition(13)
     assert sorted(tuple(r) for r in b.collect()) == sorted(tuple(r) for r in rows)
+
+
+def test_top_k_per_group_is_exact_with_a_hot_and_a_null_group(spark):
+    import random
+    from tidecast.operators.topk import top_k_per_group
+    rnd = random.Random(3)
+    rows = [("hot", rnd.randint(0, 10_000), i) for i in range(5000)]
+    rows += [(None, rnd.randint(0, 100), i) for i in range(30)] + [("small", 7, 1), ("small", 3, 2)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = {}
+    for r in top_k_per_group(df, ["g"], ["v", "id"], 5, salt_buckets=16).collect():
+        got.setdefault(r.g, []).append((r.v, r.id))
+    want = {}
+    for g, v, i in sorted(rows, key=lambda x: (str(x[0]), x[1], x[2])):
+        if len(want.setdefault(g, [])) < 5:
+            want[g].append((v, i))
+    assert {g: sorted(x) for g, x in got.items()} == want

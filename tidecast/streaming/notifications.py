@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from tidecast.functions.dates import date_of
+from tidecast.operators.topk import top_k_per_group
 from tidecast.streaming.files import stream_location
 
 PREVIEW_ROWS = 5
@@ -38,27 +39,31 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _partials(batch: DataFrame) -> DataFrame:
+    # Per group of this batch: its row count and its own first five rows.  One
+    # grouping (null versions form a group of their own); the preview rows come
+    # from an exact salted top-k, so a huge batch group is never ranked in one task.
     rows = batch.withColumn("run_date", date_of(batch, "created_at"))
-    w = Window.partitionBy(*GROUP).orderBy("store", "item", "forecast_date", "id")
-    top = (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= PREVIEW_ROWS)
-           .groupBy(*GROUP).agg(F.collect_list(F.struct("store", "item", "forecast_date", "id", *PREVIEW_FIELDS[3:]))
-                                .alias("candidates")))
-    counts = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("count"))
-    return counts.join(top, GROUP, "inner")
+    order = ["store", "item", "forecast_date", "id"]
+    top = top_k_per_group(rows, GROUP, order, PREVIEW_ROWS).withColumn("_top", F.lit(True))
+    marked = rows.withColumn("_top", F.lit(False)).unionByName(top)
+    cand = F.struct("store", "item", "forecast_date", "id", *PREVIEW_FIELDS[3:])
+    return marked.groupBy(*GROUP).agg(
+        F.count_if(~F.col("_top")).alias("count"),
+        F.collect_list(F.when(F.col("_top"), cand)).alias("candidates"))
 
 
 def notices_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """One notice per group from the log of partial results."""
+    """One notice per group from the log of partial results.
+
+    A group's log entries hold at most five candidates per batch; their first
+    five are the group's first five."""
     log = spark.read.parquet(log_path)
-    cand = log.select(*GROUP, F.explode("candidates").alias("c"))
-    w = Window.partitionBy(*GROUP).orderBy("c.store", "c.item", "c.forecast_date", "c.id")
-    top = (cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= PREVIEW_ROWS)
-           .groupBy(*GROUP).agg(F.sort_array(F.collect_list("c")).alias("_c")))
-    counts = log.groupBy(*GROUP).agg(F.sum("count").alias("count"))
-    preview = F.transform("_c", lambda c: F.struct(*[c[f].alias(f) for f in PREVIEW_FIELDS]))
-    return counts.join(top, GROUP, "inner").select(
-        *GROUP, F.lit("new_predictions").alias("type"), F.col("count").cast("bigint").alias("count"),
-        preview.alias("predictions"))
+    agg = log.groupBy(*GROUP).agg(F.sum("count").alias("count"),
+                                  F.flatten(F.collect_list("candidates")).alias("_c"))
+    first = F.slice(F.sort_array("_c"), 1, PREVIEW_ROWS)
+    preview = F.transform(first, lambda c: F.struct(*[c[f].alias(f) for f in PREVIEW_FIELDS]))
+    return agg.select(*GROUP, F.lit("new_predictions").alias("type"), F.col("count").cast("bigint").alias("count"),
+                      preview.alias("predictions"))
 
 
 def _emit(spark: SparkSession, log_path: str, notices_path: str, only_complete: bool) -> None:
