@@ -70,6 +70,14 @@ def quarantine_sales_rows(sales: DataFrame) -> DataFrame:
             .select("date", "store", "item", "sales", "reason"))
 
 
+def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows for fitting, quarantined rows with their reason)."""
+    marked = sales.withColumn("reason", quarantine_reason())
+    valid = marked.where(F.col("reason").isNull()).drop("reason")
+    bad = marked.where(F.col("reason").isNotNull()).select("date", "store", "item", "sales", "reason")
+    return valid, bad
+
+
 def dedupe_series(sales: DataFrame) -> DataFrame:
     """One reading per (store, item, date): the smallest non-null sales, and how
     many readings the key had.  Readings are never added together."""

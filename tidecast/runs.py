@@ -14,7 +14,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.dates import calendar_columns, date_of, demand_effect_columns
@@ -135,29 +135,30 @@ def fourier_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_sales_rows(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
-    """Set aside rows a model cannot use, in a side table, and return them.
+    """Set aside the rows a model cannot use in a side table, report how many
+    rows were kept and set aside, and return the quarantined rows.
 
-    The valid rows go on to the caller's fit; counts of both kinds are
-    reported in the side table's run summary."""
+    Both counts are observed in the same pass that writes the side table and
+    are appended to a run report table; the valid rows are the ones the fitting
+    jobs use (:func:`tidecast.operators.sales.usable`)."""
     sales = _sales(spark, data_dir)
-    bad = S.quarantine_sales_rows(sales)
+    marked = sales.withColumn("reason", S.quarantine_reason())
     run_at = _now()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = ST.qualified("sales_quarantine", database)
+    obs = Observation(f"quarantine_{uuid.uuid4().hex[:8]}")
+    counted = marked.observe(obs, F.count_if(F.col("reason").isNull()).alias("valid_rows"),
+                             F.count_if(F.col("reason").isNotNull()).alias("quarantined_rows"))
+    bad = counted.where(F.col("reason").isNotNull()).select("date", "store", "item", "sales", "reason")
     ST.write_side_table(bad.withColumn("quarantined_at", _ts(run_at)), table)
+    counts = obs.get
+    report = spark.createDataFrame(
+        [(run_at, int(counts.get("valid_rows", 0)), int(counts.get("quarantined_rows", 0)))],
+        "run_at timestamp, valid_rows bigint, quarantined_rows bigint")
+    ST.write_side_table(report, ST.qualified("sales_quarantine_runs", database))
     return spark.table(table).where(F.col("quarantined_at") == _ts(run_at)).drop("quarantined_at")
 
 
-def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """A seeded synthetic panel over the store x item pairs and the date span of
-    the sales table, for load tests and demos of the forecast jobs."""
-    from tidecast.sources.synthetic import generate_sales_for
-    sales = S.usable(_sales(spark, data_dir))
-    keys = sales.select("store", "item").distinct()
-    span = sales.select(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    return generate_sales_for(keys, span["lo"], span["hi"], seed)
-
-
 # --- orders --------------------------------------------------------------------
 
 def extract_order_lines(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

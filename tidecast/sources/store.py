@@ -156,5 +156,6 @@ def write_side_table(rows: DataFrame, table: str) -> None:
     """Append rows to a side table (created from the rows' schema if absent)."""
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        rows.limit(0).write.format("parquet").saveAsTable(table)
+        # Created from the schema alone, so the rows' plan runs only once.
+        spark.createDataFrame([], rows.schema).write.format("parquet").saveAsTable(table)
     rows.write.insertInto(table)
