@@ -160,3 +160,16 @@ def test_top_k_per_group_is_exact_with_a_hot_and_a_null_group(spark):
         if len(want.setdefault(g, [])) < 5:
             want[g].append((v, i))
     assert {g: sorted(x) for g, x in got.items()} == want
+
+
+def test_empty_inputs_give_empty_typed_results(spark):
+    from tidecast.operators.quality import sales_quality_report
+    from tidecast.plans.evaluation import forecast_backtest
+    empty = panel(spark, [])
+    out = FC.forecast_demand(empty)
+    assert out.count() == 0 and out.columns == FC.BATCH_COLUMNS
+    assert S.training_series(S.conform_sales(empty)).count() == 0
+    assert forecast_backtest(empty).count() == 0
+    rep = sales_quality_report(S.conform_sales(empty)).first()
+    assert rep.total_records == 0 and rep.sales_mean is None
+    assert S.readiness_summary(S.conform_sales(empty)).first().ready_share is None

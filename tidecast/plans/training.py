@@ -13,6 +13,7 @@ partition; running it again finds nothing missing and writes nothing.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -57,8 +58,14 @@ def train_models(raw_sales: DataFrame, model_path: str, run_id: str | None = Non
     quality = sales_quality_report(sales).first()
     readiness = S.readiness_summary(sales, max_store, max_item).first()
     models = fit_models(S.training_series(sales, min_rows), yearly, weekly, daily)
-    store.save_models(models, model_path, run_id, params_json(yearly, weekly, daily))
+    params = params_json(yearly, weekly, daily)
+    store.save_models(models, model_path, run_id, params)
     saved = store.load_models(spark, model_path, run_id).select(*MODEL_OUTPUT)
+    store.record_run(spark, store.qualified("training_runs", database), {
+        "run_id": run_id, "rows_written": rows, "params_json": params,
+        "quality": json.dumps(quality.asDict(), default=str), "readiness": json.dumps(readiness.asDict(), default=str),
+        "model_path": model_path,
+    })
     return TrainingRun(run_id, rows, quality, readiness, saved)
 
 

@@ -159,6 +159,16 @@ def quarantine_sales_rows(spark: SparkSession, data_dir: str, database: str = ST
     return spark.table(table).where(F.col("quarantined_at") == _ts(run_at)).drop("quarantined_at")
 
 
+def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded synthetic panel over the store x item pairs and the date span of
+    the sales table, for load tests and demos of the forecast jobs."""
+    from tidecast.sources.synthetic import generate_sales_for
+    sales = S.usable(_sales(spark, data_dir))
+    keys = sales.select("store", "item").distinct()
+    span = sales.select(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    return generate_sales_for(keys, span["lo"], span["hi"], seed)
+
+
 # --- orders --------------------------------------------------------------------
 
 def extract_order_lines(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -282,12 +292,17 @@ def sampled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_and_read(spark: SparkSession, batch: DataFrame, run_id: str, database: str) -> DataFrame:
-    # Append the batch to the catalog forecast table and read this batch back.
+    # Append the batch to the catalog forecast table, record series and rows
+    # produced in the forecast run log, and read this batch back.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = ST.qualified(ST.FORECAST_TABLE_NAME, database)
     at = _now()
     ST.append_forecasts(batch, table, run_id, _ts(at), check_ids=False)
-    return spark.table(table).where(F.col("created_at") == _ts(at)).select(*FC.BATCH_COLUMNS)
+    stored = spark.table(table).where(F.col("created_at") == _ts(at)).select(*FC.BATCH_COLUMNS)
+    summary = stored.agg(F.count_distinct("store", "item").alias("series"), F.count(F.lit(1)).alias("rows")).first()
+    ST.record_run(spark, ST.qualified("forecast_runs", database), {
+        "run_id": run_id, "created_at": at.isoformat(), "series": summary["series"], "rows": summary["rows"]})
+    return stored
 
 
 def forecast_demand(spark: SparkSession, data_dir: str, end_date: str | None = None, label: str = FC.DEFAULT_LABEL,

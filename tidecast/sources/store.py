@@ -159,3 +159,10 @@ def write_side_table(rows: DataFrame, table: str) -> None:
         # Created from the schema alone, so the rows' plan runs only once.
         spark.createDataFrame([], rows.schema).write.format("parquet").saveAsTable(table)
     rows.write.insertInto(table)
+
+
+def record_run(spark: SparkSession, table: str, record: dict) -> None:
+    """Append one row describing a job run (values as text) to a run log table."""
+    row = spark.createDataFrame([tuple(str(v) if v is not None else None for v in record.values())],
+                                ", ".join(f"`{k}` string" for k in record))
+    write_side_table(row, table)
