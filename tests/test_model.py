@@ -1,6 +1,6 @@
 """The model: changepoint placement, the MAP fit and JVM-side scoring.
 
-Golden values are two fitted models of 91 daily points each: their training
+Known values are two fitted models of 91 daily points each: their training
 values, stored coefficients and objective, and the 15-day forecast their
 coefficients give under the model's equations."""
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidecast.model.solver import changepoint_rows, fit_series, fourier_terms, objective
 
-GOLDEN = {
+KNOWN = {
     "A": dict(start="2025-04-26", y_scale=238, k=0.0567054, m=0.01101, sigma=0.0578562, lp=214.158,
               y=[212, 181, 195, 181, 185, 218, 200, 197, 203, 184, 195, 197, 223, 165, 208, 203, 206, 197, 200,
                  196, 176, 222, 215, 202, 206, 193, 208, 191, 196, 199, 183, 174, 206, 185, 181, 200, 238, 161,
@@ -40,27 +40,27 @@ GOLDEN = {
               yhat=[107.32, 101.05, 97.09, 96.53, 99.09, 81.89, 73.07, 78.01, 78.82, 84.27, 95.6, 112.63,
                     112.51, 123.39, 150.58]),
 }
-GOLDEN_ROWS = [3, 6, 9, 11, 14, 17, 20, 23, 26, 28, 31, 34, 37, 40, 43, 45, 48, 51, 54, 57, 60, 62, 65, 68, 71]
+KNOWN_ROWS = [3, 6, 9, 11, 14, 17, 20, 23, 26, 28, 31, 34, 37, 40, 43, 45, 48, 51, 54, 57, 60, 62, 65, 68, 71]
 
 
 def _setup(g):
     d0 = (dt.date.fromisoformat(g["start"]) - dt.date(1970, 1, 1)).days
     days = d0 + np.arange(91)
     t = np.arange(91) / 90.0
-    cps = t[GOLDEN_ROWS]
+    cps = t[KNOWN_ROWS]
     design = np.column_stack([t, np.ones(91), np.maximum(t[:, None] - cps[None, :], 0), fourier_terms(days)])
     return d0, days, t, cps, design
 
 
-def test_changepoint_rows_match_golden_grid():
-    assert changepoint_rows(91) == GOLDEN_ROWS
+def test_changepoint_rows_match_known_grid():
+    assert changepoint_rows(91) == KNOWN_ROWS
     assert changepoint_rows(1) == [] and changepoint_rows(2) == []
     assert changepoint_rows(10) == list(range(1, 8))
 
 
 @pytest.mark.parametrize("name", ["A", "B"])
 def test_stored_coefficients_reproduce_objective(name):
-    g = GOLDEN[name]
+    g = KNOWN[name]
     _, _, _, cps, design = _setup(g)
     theta = np.r_[g["k"], g["m"], np.zeros(len(cps)), g["beta"]]
     y = np.array(g["y"], float) / g["y_scale"]
@@ -69,7 +69,7 @@ def test_stored_coefficients_reproduce_objective(name):
 
 @pytest.mark.parametrize("name", ["A", "B"])
 def test_fresh_fit_reaches_the_stored_optimum(name):
-    g = GOLDEN[name]
+    g = KNOWN[name]
     _, days, t, cps, design = _setup(g)
     y = np.array(g["y"], float) / g["y_scale"]
     fit = fit_series(t, y, days, cps)
@@ -134,10 +134,10 @@ def test_constant_and_zero_series_give_finite_fits():
 
 
 @pytest.mark.parametrize("name", ["A", "B"])
-def test_jvm_scoring_matches_golden_forecast(spark, name):
+def test_jvm_scoring_matches_known_forecast(spark, name):
     from tidecast.plans.scoring import forecast_components, forecast_intervals, score_models
 
-    g = GOLDEN[name]
+    g = KNOWN[name]
     _, _, _, cps, _ = _setup(g)
     model = spark.createDataFrame(
         [("r", 1, 1, dt.date.fromisoformat(g["start"]), 90.0, float(g["y_scale"]), g["k"], g["m"], g["sigma"],

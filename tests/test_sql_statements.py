@@ -1,16 +1,16 @@
-"""Each job with reference SQL returns the same rows as the SQL run in DuckDB,
+"""Each job with an SQL statement returns the same rows as the SQL run in DuckDB,
 on the sf0.01 tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
 from rowcompare import duckdb_rows, rows_equal
 from tidecast import runs
-from tidecast.reference_sql import available, read_sql
+from tidecast.statements import available, read_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_its_sql_statement(spark, data_root, folder, name):
     data_dir = data_root / folder
     df = getattr(runs, name)(spark, str(data_dir))
     got = [tuple(r) for r in df.collect()]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) stating what some jobs return.
 
 Each ``.sql`` file sits in a ``sql`` folder beside the module whose job it
 describes and is named after that job.  The statements read the input tables
