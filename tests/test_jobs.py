@@ -173,3 +173,15 @@ def test_empty_inputs_give_empty_typed_results(spark):
     rep = sales_quality_report(S.conform_sales(empty)).first()
     assert rep.total_records == 0 and rep.sales_mean is None
     assert S.readiness_summary(S.conform_sales(empty)).first().ready_share is None
+
+
+def test_request_with_a_huge_day_count_covers_every_later_day(spark):
+    ddl = ("id bigint, created_at timestamp, store int, item int, forecast_date date, yhat double, "
+           "yhat_lower double, yhat_upper double, model_version string")
+    t = dt.datetime(2025, 1, 1)
+    stored = spark.createDataFrame([(k, t, 2, 1, D0 + dt.timedelta(days=k), 1.0, 0.0, 2.0, "v") for k in range(5)], ddl)
+    reqs = spark.createDataFrame([(1, "restaurant_2", "00099999999999", None, D0 + dt.timedelta(days=2), t)],
+                                 "request_id bigint, restaurant_id string, forecast_days string, "
+                                 "item_ids array<string>, start_date date, requested_at timestamp")
+    got = sorted(r.forecast_date for r in LK.answer_forecast_requests(reqs, stored).collect())
+    assert got == [D0 + dt.timedelta(days=k) for k in (2, 3, 4)]

@@ -7,7 +7,7 @@ r AS (
   SELECT request_id,
          TRY_CAST(regexp_extract(lower(trim(restaurant_id)), '^restaurant_(\d+)$', 1) AS INTEGER) AS store,
          CASE WHEN forecast_days IS NULL THEN 7
-              WHEN regexp_matches(trim(forecast_days), '^\d+$') THEN TRY_CAST(trim(forecast_days) AS INTEGER) END AS days,
+              WHEN regexp_matches(trim(forecast_days), '^\d+$') THEN TRY_CAST(trim(forecast_days) AS HUGEINT) END AS days,
          COALESCE(start_date, CAST(timezone('UTC', requested_at) AS DATE) + 1) AS start,
          CASE WHEN item_ids IS NULL OR len(item_ids) = 0 THEN NULL
               ELSE list_distinct(list_filter(list_transform(item_ids,
@@ -16,5 +16,5 @@ r AS (
   FROM forecast_requests)
 SELECT r.request_id, l.store, l.item, l.forecast_date, l.yhat, l.yhat_lower, l.yhat_upper
 FROM r JOIN l ON l.store = r.store
-WHERE r.days IS NOT NULL AND l.forecast_date >= r.start AND l.forecast_date < r.start + r.days
+WHERE r.days IS NOT NULL AND l.forecast_date >= r.start AND (l.forecast_date - r.start) < r.days
   AND (r.items IS NULL OR list_contains(r.items, l.item))
