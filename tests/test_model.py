@@ -158,3 +158,28 @@ def test_jvm_scoring_matches_known_forecast(spark, name):
     assert len(scored) == 91 + 15
     plan = forecast_intervals(model)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_fitted_table_objectives_are_consistent_and_optimal(spark, data_root):
+    from tidecast import runs
+    from tidecast.operators import sales as S
+    from tidecast.plans.modeling import model_objective
+
+    d = str(data_root / "sf0.01")
+    models = runs.fit_models(spark, d).cache()
+    series = S.training_series(S.conform_sales(spark.read.parquet(f"{d}/raw_sales_data.parquet")))
+    assert models.where("status = 'ok'").count() == models.count() > 0
+    recomputed = {(r.store, r.item): r.objective for r in model_objective(models, series).collect()}
+    rows = models.collect()
+    for r in rows:
+        assert r.objective == pytest.approx(recomputed[(r.store, r.item)], abs=1e-6)
+        assert len(r.beta) == 34 and len(r.delta) == len(r.changepoints_t) <= 25
+    pdf = series.toPandas()
+    for r in rows[:3]:
+        g = pdf[(pdf.store == r.store) & (pdf["item"] == r.item)].sort_values("ds")
+        days = (np.array(g.ds, dtype="datetime64[D]") - np.datetime64("1970-01-01", "D")).astype(np.int64)
+        t = (days - days[0]) / (days[-1] - days[0])
+        y = g.y.to_numpy(float) / r.y_scale
+        cps = np.array(r.changepoints_t)
+        assert r.objective <= _brute_objective_min(t, y, days, cps) + 1e-3
+    models.unpersist()
