@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidecast.model import batch
+from tidecast.session import compute_partitions
 from tidecast.functions.model_terms import (
     Z_95, interval_half_width, scaled_time, score_columns, seasonal_part, seasonal_slices, trend,
     trend_variance,
@@ -148,6 +149,9 @@ def sampled_forecast_intervals(models: DataFrame, horizon: int = HORIZON, draws:
                  .select("run_id", "store", "item", "y_scale", "sigma_obs", "changepoints_t", "delta",
                          F.col("path.forecast_date").alias("forecast_date"), F.col("path.t").alias("t"),
                          F.col("path.yhat_scaled").alias("yhat_scaled")))
+    # Model rows are few bytes but costly to simulate: spread them over a fixed
+    # number of partitions so adaptive execution cannot merge them onto one core.
+    per_model = per_model.repartition(compute_partitions(models.sparkSession), "run_id", "store", "item")
     lo_q, hi_q = (1 - width) / 2, 1 - (1 - width) / 2
 
     def simulate(batches):
