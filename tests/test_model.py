@@ -183,3 +183,19 @@ def test_fitted_table_objectives_are_consistent_and_optimal(spark, data_root):
         cps = np.array(r.changepoints_t)
         assert r.objective <= _brute_objective_min(t, y, days, cps) + 1e-3
     models.unpersist()
+
+
+def test_audit_of_our_own_saved_fits_reproduces_their_objectives(spark, data_root):
+    from pyspark.sql import functions as F
+    from tidecast.operators import sales as S
+    from tidecast.plans.modeling import fit_models, saved_model_audit
+
+    raw = spark.read.parquet(str(data_root / "sf0.01" / "raw_sales_data.parquet"))
+    fitted = fit_models(S.training_series(S.conform_sales(raw))).cache()
+    saved = fitted.withColumn("run_id", F.lit("own")).withColumn("saved_at", F.current_timestamp())
+    audit = {(r.store, r.item): r for r in saved_model_audit(saved.drop("objective"), raw).collect()}
+    for r in fitted.collect():
+        a = audit[(r.store, r.item)]
+        assert a.n_rows == r.n_obs
+        assert a.objective == pytest.approx(r.objective, abs=1e-6)
+    fitted.unpersist()

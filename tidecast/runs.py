@@ -361,6 +361,19 @@ def train_models(spark: SparkSession, data_dir: str, run_id: str | None = None,
     return run.models
 
 
+def holdout_forecasts(spark: SparkSession, data_dir: str, horizon: int = EV.HOLDOUT_DAYS) -> DataFrame:
+    """Per held-out day of every eligible series: actual units and the forecast
+    with bounds of a model fitted on the series' other days."""
+    return EV.holdout_forecasts(raw_sales(spark, data_dir), horizon)
+
+
+def saved_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable saved model's objective recomputed from its coefficients and
+    its training rows in the sales table."""
+    from tidecast.plans.modeling import saved_model_audit as _audit
+    return _audit(saved_models(spark, data_dir), raw_sales(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = EV.HOLDOUT_DAYS) -> DataFrame:
     return EV.forecast_backtest(raw_sales(spark, data_dir), horizon)
 
