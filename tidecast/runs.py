@@ -53,60 +53,84 @@ def _sales(spark, data_dir) -> DataFrame:
 
 
 def warehouse_path(spark: SparkSession, name: str) -> str:
+    """A path under the catalog warehouse, where jobs keep the tables they write."""
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)
 
 
 # --- sales panel ---------------------------------------------------------------
 
 def sales_history_window(spark: SparkSession, data_dir: str, end_date: str | None = None) -> DataFrame:
+    """The training window: conformed sales rows dated within the 90 days up to ``end_date`` (default: the
+    latest date), both ends included."""
     return S.history_window(_sales(spark, data_dir), end_date)
 
 
 def dedupe_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reading per store, item and UTC day (the smallest sales) with the number of readings; duplicates
+    are dropped, never summed."""
     return S.dedupe_series(_sales(spark, data_dir))
 
 
 def eligible_series(spark: SparkSession, data_dir: str, min_rows: int = S.MIN_ROWS) -> DataFrame:
+    """Series with at least ``min_rows`` usable rows, repeated dates counted: the gate a series passes
+    before a model is fitted."""
     return S.eligible_series(_sales(spark, data_dir), min_rows)
 
 
 def training_series(spark: SparkSession, data_dir: str, min_rows: int = S.MIN_ROWS) -> DataFrame:
+    """Every eligible series as date-ordered (ds, y) pairs, one row per day, ready for fitting."""
     return S.training_series(_sales(spark, data_dir), min_rows)
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: rows, first and last day, span in days and whether the span reaches 90 days."""
     return S.series_coverage(_sales(spark, data_dir))
 
 
 def readiness_summary(spark: SparkSession, data_dir: str, max_store: int = 5, max_item: int = 15) -> DataFrame:
+    """How many in-scope series (store <= 5, item <= 15 by default) have a 90-day span: the training job's
+    readiness check."""
     return S.readiness_summary(_sales(spark, data_dir), max_store, max_item)
 
 
 def list_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct store and item pairs of the sales table (nulls as values), the loop the forecast job
+    covers."""
     return S.list_series(raw_sales(spark, data_dir))
 
 
 def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the sales panel: size, date range, distinct keys, completeness and sales
+    statistics."""
     return _quality(_sales(spark, data_dir))
 
 
 def zero_filled_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable series densified to every calendar day between their first and last day, missing days at
+    zero."""
     return S.zero_filled_sales_series(_sales(spark, data_dir))
 
 
 def first_eligible_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the series the single-model forecast trains on: the eligible series with the
+    smallest store, then item."""
     return S.first_eligible_series(_sales(spark, data_dir))
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five training rows of every eligible series, kept as the example input stored beside each
+    model."""
     return S.training_examples(_sales(spark, data_dir))
 
 
 def scale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training series as the model sees them: time on [0, 1] and units divided by their largest magnitude."""
     return S.scale_series(S.training_series(_sales(spark, data_dir)))
 
 
 def changepoint_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate trend breaks of every eligible series: up to 25 evenly spaced rows in the first 80% of its
+    days."""
     return S.changepoint_grid(S.training_series(_sales(spark, data_dir)))
 
 
@@ -172,22 +196,30 @@ def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 # --- orders --------------------------------------------------------------------
 
 def extract_order_lines(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Order lines with their order's attributes between ``start`` and ``end`` (inclusive, optional),
+    ordered by order time."""
     return OR.extract_order_lines(raw_orders(spark, data_dir), raw_order_items(spark, data_dir), start, end)
 
 
 def list_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct restaurant ids that have orders, exactly as spelled."""
     return OR.list_restaurants(raw_orders(spark, data_dir))
 
 
 def store_menu_items(spark: SparkSession, data_dir: str, restaurant_id: str = DEFAULT_RESTAURANT) -> DataFrame:
+    """The distinct (item, name) pairs ever ordered at one restaurant (exact id match)."""
     return OR.store_menu_items(raw_orders(spark, data_dir), raw_order_items(spark, data_dir), restaurant_id)
 
 
 def daily_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units, lines and distinct orders per restaurant and item from the order tables: the demand
+    history forecasting needs."""
     return OR.daily_item_sales(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
 
 
 def zero_filled_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per restaurant and item with days between a series' first and last sale filled with
+    zero."""
     return OR.zero_filled_daily_sales(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
 
 
@@ -196,28 +228,37 @@ def _shared(spark, data_dir):
 
 
 def shared_orders_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per coarse store and item of the shared order tables (orders, lineitem, customer, part)."""
     return OR.shared_orders_daily_sales(*_shared(spark, data_dir), mapping=OR.COARSE)
 
 
 def shared_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows, span and both readiness gates of the fine store and item series of the shared order
+    tables."""
     return OR.shared_series_coverage(*_shared(spark, data_dir), mapping=OR.FINE)
 
 
 # --- features ------------------------------------------------------------------
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's demand with the units of the same restaurant and item one and seven calendar days
+    earlier."""
     return FT.demand_lags(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
 
 
 def demand_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's demand with the mean and standard deviation of the previous seven calendar days,
+    excluding the day."""
     return FT.demand_rolling_stats(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
 
 
 def item_avg_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and day: mean daily units across restaurants over all earlier days."""
     return FT.item_avg_quantity(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
 
 
 def restaurant_avg_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and trading day: mean daily revenue over earlier trading days."""
     return FT.restaurant_avg_revenue(raw_orders(spark, data_dir))
 
 
@@ -250,20 +291,27 @@ def _parsed_features(spark, data_dir) -> DataFrame:
 
 
 def features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-in-time lookup: for each entity row, the lags of the latest feature row at or before its time
+    and at most 365 days old."""
     return FT.features_as_of(read_table(spark, data_dir, "entity_rows"), _parsed_features(spark, data_dir))
 
 
 def prediction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12-value model input of each entity row: key codes, calendar values and point-in-time features
+    with defaults."""
     return FT.prediction_features(read_table(spark, data_dir, "entity_rows"), _parsed_features(spark, data_dir))
 
 
 # --- models and forecasts ------------------------------------------------------
 
 def fit_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fitted model (coefficients, objective, status) per eligible series of the whole sales table."""
     return _fit_models(S.training_series(_sales(spark, data_dir)))
 
 
 def load_latest_models(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The models of one run (default: the newest), one row per series even where a restart saved a model
+    twice."""
     return SC.load_latest_models(saved_models(spark, data_dir), run_id)
 
 
@@ -272,22 +320,29 @@ def _usable(spark, data_dir) -> DataFrame:
 
 
 def future_dates(spark: SparkSession, data_dir: str, horizon: int = SC.HORIZON, include_history: bool = False) -> DataFrame:
+    """The dates each usable saved model must forecast: the ``horizon`` days after training, optionally
+    with its training days."""
     return SC.future_dates(_usable(spark, data_dir), horizon, include_history)
 
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable saved model's unclamped point forecast from its first training day to 15 days after its
+    last."""
     return SC.score_models(_usable(spark, data_dir))
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend (with bounds) and yearly, weekly and daily parts of each usable saved model's 15-day forecast."""
     return SC.forecast_components(_usable(spark, data_dir))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable saved model's 15-day forecast with closed-form 95% bounds, not floored."""
     return SC.forecast_intervals(_usable(spark, data_dir))
 
 
 def sampled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable saved model's 15-day forecast with 95% bounds from simulated trend changes and noise."""
     return SC.sampled_forecast_intervals(_usable(spark, data_dir))
 
 
@@ -320,16 +375,22 @@ def forecast_shared_orders(spark: SparkSession, data_dir: str, label: str = FC.D
 
 
 def shared_model_forecast(spark: SparkSession, data_dir: str, label: str = FC.DEFAULT_LABEL) -> DataFrame:
+    """The single-model forecast: one model fitted on the first eligible series, its 15 days given to every
+    eligible series."""
     return FC.shared_model_forecast(raw_sales(spark, data_dir), label)
 
 
 def forecast_from_saved_models(spark: SparkSession, data_dir: str, run_id: str | None = None,
                                label: str = FC.DEFAULT_LABEL, database: str = ST.DATABASE) -> DataFrame:
+    """The prediction job: the chosen run's (default newest) saved models scored
+    15 days ahead, cut at each series' last sale day, floored and labelled; the
+    batch is appended to the forecast table and returned as stored."""
     batch = FC.forecast_from_saved_models(saved_models(spark, data_dir), raw_sales(spark, data_dir), run_id, label)
     return _append_and_read(spark, batch, TR.new_run_id(), database)
 
 
 def backfill_run_forecasts(spark: SparkSession, data_dir: str, label: str = FC.DEFAULT_LABEL) -> DataFrame:
+    """Forecasts of every saved run, each cut at its series' last sale day, floored at zero and labelled."""
     return FC.backfill_run_forecasts(saved_models(spark, data_dir), raw_sales(spark, data_dir), label)
 
 
@@ -343,6 +404,8 @@ def default_batch_run(spark: SparkSession, data_dir: str):
 
 def clean_scored_predictions(spark: SparkSession, data_dir: str, run_id: str | None = None,
                              label: str = FC.DEFAULT_LABEL) -> DataFrame:
+    """Storable forecasts from raw scored batches: parsed dates, days after training only, floored at zero,
+    labelled."""
     batches = read_table(spark, data_dir, "prediction_batches")
     if run_id is not None:
         batches = batches.where(F.col("run_id") == F.lit(run_id))
@@ -350,12 +413,16 @@ def clean_scored_predictions(spark: SparkSession, data_dir: str, run_id: str | N
 
 
 def forecast_notification(spark: SparkSession, data_dir: str, label: str = FC.DEFAULT_LABEL) -> DataFrame:
+    """The dashboard notice for the newest run's forecast batch: type, time, row count, a five-row preview
+    and JSON text."""
     batch = FC.forecast_from_saved_models(saved_models(spark, data_dir), raw_sales(spark, data_dir), None, label)
     return FC.forecast_notification(batch)
 
 
 def train_models(spark: SparkSession, data_dir: str, run_id: str | None = None, end_date: str | None = None,
                  database: str = ST.DATABASE) -> DataFrame:
+    """The training job: window, store and profile the sales, gate and fit every series, save the run's
+    models; returns them."""
     run = TR.train_models(raw_sales(spark, data_dir), warehouse_path(spark, "tidecast_models"), run_id, end_date,
                           database)
     return run.models
@@ -375,10 +442,13 @@ def saved_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = EV.HOLDOUT_DAYS) -> DataFrame:
+    """Per eligible series: MAE and MSE of forecasts for its last ``horizon`` days from a model fitted on
+    the rest."""
     return EV.forecast_backtest(raw_sales(spark, data_dir), horizon)
 
 
 def interval_coverage_backtest(spark: SparkSession, data_dir: str, horizon: int = EV.HOLDOUT_DAYS) -> DataFrame:
+    """Per eligible series and pooled: how often held-out actual units fall inside the 95% bounds."""
     return EV.interval_coverage_backtest(raw_sales(spark, data_dir), horizon)
 
 
@@ -393,34 +463,43 @@ def ingest_sales(spark: SparkSession, data_dir: str, database: str = ST.DATABASE
 # --- forecast table lookups ----------------------------------------------------
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored forecast for each store, item and forecast day across all appended batches."""
     return LK.latest_forecasts(stored_forecasts(spark, data_dir))
 
 
 def store_forecast_history(spark: SparkSession, data_dir: str, store: int = DEFAULT_STORE) -> DataFrame:
+    """Every stored forecast of one store, all batches, ordered by forecast day, item and id."""
     return LK.store_forecast_history(stored_forecasts(spark, data_dir), store)
 
 
 def store_forecast_lookup(spark: SparkSession, data_dir: str, store: int = DEFAULT_STORE) -> DataFrame:
+    """The lookup response for one store: one nested record of all its stored predictions in date order."""
     return LK.store_forecast_lookup(stored_forecasts(spark, data_dir), store)
 
 
 def latest_forecast_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup response of every store from its newest forecasts only."""
     return LK.latest_forecast_response(stored_forecasts(spark, data_dir))
 
 
 def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each forecast request, the newest forecasts of its store and items over its days."""
     return LK.answer_forecast_requests(read_table(spark, data_dir, "forecast_requests"), stored_forecasts(spark, data_dir))
 
 
 def forecast_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation day and model version: series forecast, rows and the days covered."""
     return LK.forecast_run_summary(stored_forecasts(spark, data_dir))
 
 
 def item_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and item over the newest forecasts: total units, a confidence score and a trend label."""
     return LK.item_demand_summary(stored_forecasts(spark, data_dir))
 
 
 def stored_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version: stored forecasts against the sales that happened (error, bias, interval
+    coverage)."""
     return LK.stored_forecast_accuracy(stored_forecasts(spark, data_dir), raw_sales(spark, data_dir))
 
 
