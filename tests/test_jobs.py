@@ -185,3 +185,30 @@ def test_request_with_a_huge_day_count_covers_every_later_day(spark):
                                  "item_ids array<string>, start_date date, requested_at timestamp")
     got = sorted(r.forecast_date for r in LK.answer_forecast_requests(reqs, stored).collect())
     assert got == [D0 + dt.timedelta(days=k) for k in (2, 3, 4)]
+
+
+def test_order_extraction_bounds_are_inclusive(spark):
+    from tidecast.operators.orders import extract_order_lines
+    end = dt.datetime(2025, 1, 31, 23, 59, 59)
+    orders = spark.createDataFrame(
+        [(1, "rst-a", 7, end, 10.0), (2, "rst-a", 7, end + dt.timedelta(seconds=1), 5.0),
+         (3, "rst-b", None, dt.datetime(2025, 1, 1), None), (3, "rst-b", None, dt.datetime(2025, 1, 1), None)],
+        "order_id bigint, restaurant_id string, customer_id bigint, order_date timestamp, total_amount double")
+    items = spark.createDataFrame([(1, "itm-1", "Soup", 2, 3.5), (2, "itm-1", "Soup", 1, 3.5),
+                                   (3, "itm-2", "Tea", 1, 1.0), (9, "itm-3", "Pie", 1, 2.0)],
+                                  "order_id bigint, item_id string, item_name string, quantity bigint, unit_price double")
+    got = extract_order_lines(orders, items, "2025-01-01 00:00:00", end).collect()
+    assert sorted(r.order_id for r in got) == [1, 3, 3]          # copies repeat, orphan line absent
+    assert [r.order_date for r in got] == sorted(r.order_date for r in got)
+
+
+def test_holiday_and_weekend_lifts(spark):
+    from tidecast.functions.dates import demand_effect_columns
+    days = [dt.date(2024, 12, 15), dt.date(2024, 12, 16), dt.date(2024, 12, 25), dt.date(2024, 11, 24),
+            dt.date(2024, 7, 4), dt.date(2025, 1, 1), dt.date(2024, 12, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "date date")
+    rows = df.select("date", *demand_effect_columns(F.col("date"), F.lit(days[0]))).collect()
+    got = {r.date: r.holiday for r in rows}
+    assert [got[d] for d in days] == [0, 25, 50, 50, 50, 50, 25]
+    weekend = {r.date: r.weekend for r in rows}
+    assert weekend[dt.date(2024, 12, 15)] == 15 and weekend[dt.date(2024, 12, 16)] == 0
