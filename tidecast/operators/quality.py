@@ -32,3 +32,23 @@ def sales_quality_report(sales: DataFrame) -> DataFrame:
         F.min("sales").alias("sales_min"),
         F.max("sales").alias("sales_max"),
     )
+
+
+OVERVIEW = ["total_records", "first_date", "last_date", "distinct_stores", "distinct_items"]
+COMPLETENESS = ["date_non_null", "store_non_null", "item_non_null", "sales_non_null", "sales_completeness"]
+STATISTICS = ["sales_count", "sales_mean", "sales_stddev", "sales_min", "sales_max"]
+
+
+def sales_overview(sales: DataFrame) -> DataFrame:
+    """Row count, date range and distinct stores and items (one row)."""
+    return sales_quality_report(sales).select(*OVERVIEW)
+
+
+def sales_completeness(sales: DataFrame) -> DataFrame:
+    """Non-null counts of the four data columns and the share of rows with sales."""
+    return sales_quality_report(sales).select(*COMPLETENESS)
+
+
+def sales_statistics(sales: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of non-null sales."""
+    return sales_quality_report(sales).select(*STATISTICS)

@@ -128,10 +128,16 @@ def series_coverage(sales: DataFrame, min_span: int = MIN_ROWS) -> DataFrame:
             .withColumn("sufficient", F.col("days_of_data") >= min_span))
 
 
+def limit_scope(sales: DataFrame, max_store: int = 5, max_item: int = 15) -> DataFrame:
+    """Rows of the reporting scope: store <= ``max_store`` and item <= ``max_item``
+    (a null store or item is never in scope)."""
+    return sales.where((F.col("store") <= max_store) & (F.col("item") <= max_item))
+
+
 def readiness_summary(sales: DataFrame, max_store: int = 5, max_item: int = 15, min_span: int = MIN_ROWS) -> DataFrame:
     """Share of in-scope series (store <= max_store, item <= max_item) whose span
     reaches ``min_span`` days; one row."""
-    scoped = sales.where((F.col("store") <= max_store) & (F.col("item") <= max_item))
+    scoped = limit_scope(sales, max_store, max_item)
     cov = series_coverage(scoped, min_span)
     return cov.agg(
         F.count(F.lit(1)).alias("series_in_scope"),

@@ -277,13 +277,9 @@ def _feature_file(spark, data_dir) -> DataFrame:
 def ingest_feature_file(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
     """Parse event times, quarantine rows whose time text does not parse, append
     the rest to the feature table and return them."""
-    rows = FT.with_event_time(_feature_file(spark, data_dir))
-    run_at = _now()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    bad = _feature_file(spark, data_dir).where(FT.parse_event_time(F.col("order_date")).isNull())
-    ST.write_side_table(bad.withColumn("quarantined_at", _ts(run_at)), ST.qualified("feature_quarantine", database))
-    good = rows.where(F.col("event_timestamp").isNotNull())
-    return ST.write_features(good, ST.qualified(ST.FEATURE_TABLE_NAME, database), uuid.uuid4().hex)
+    return ST.ingest_features(_feature_file(spark, data_dir), ST.qualified(ST.FEATURE_TABLE_NAME, database),
+                              ST.qualified("feature_quarantine", database), uuid.uuid4().hex)
 
 
 def _parsed_features(spark, data_dir) -> DataFrame:

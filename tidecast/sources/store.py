@@ -166,3 +166,15 @@ def record_run(spark: SparkSession, table: str, record: dict) -> None:
     row = spark.createDataFrame([tuple(str(v) if v is not None else None for v in record.values())],
                                 ", ".join(f"`{k}` string" for k in record))
     write_side_table(row, table)
+
+
+def ingest_features(feature_rows: DataFrame, table: str, quarantine_table: str, batch: str,
+                    ttl_days: int = FEATURE_TTL_DAYS) -> DataFrame:
+    """Store feature file rows: derive ``event_timestamp`` from the order date
+    text, append rows whose time parses to the feature table as partition
+    ``batch`` and the others to the quarantine table; returns the stored rows."""
+    from tidecast.operators.features import parse_event_time, with_event_time
+    bad = feature_rows.where(parse_event_time(F.col("order_date")).isNull())
+    write_side_table(bad.withColumn("batch", F.lit(batch)), quarantine_table)
+    good = with_event_time(feature_rows).where(F.col("event_timestamp").isNotNull())
+    return write_features(good, table, batch, ttl_days)

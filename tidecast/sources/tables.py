@@ -33,3 +33,10 @@ def stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models")
+
+
+def scan_sales(spark: SparkSession, table_or_path: str) -> DataFrame:
+    """The sales panel from a catalog table name or a Parquet path."""
+    if "/" in table_or_path or table_or_path.endswith(".parquet"):
+        return spark.read.parquet(table_or_path)
+    return spark.table(table_or_path)
