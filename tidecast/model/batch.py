@@ -16,16 +16,18 @@ from tidecast.model import solver
 EPOCH = np.datetime64("1970-01-01", "D")
 
 
-def fit_group(pdf: pd.DataFrame, enabled: tuple[bool, bool, bool], columns: list[str]) -> pd.DataFrame:
-    """Fit the one series in ``pdf`` (store, item, ds, y); one coefficient row."""
+def fit_group(pdf: pd.DataFrame, enabled: tuple[bool, bool, bool], columns: list[str],
+              keys: tuple[str, ...] = ("store", "item")) -> pd.DataFrame:
+    """Fit the one series in ``pdf`` (keys, ds, y); one coefficient row."""
     pdf = pdf.sort_values("ds", kind="stable")
-    store, item = pdf["store"].iloc[0], pdf["item"].iloc[0]
+    key_values = {k: pdf[k].iloc[0] for k in keys}
     days = pd.to_datetime(pdf["ds"]).to_numpy().astype("datetime64[D]")
     days = (days - EPOCH).astype(np.int64)
     y = pdf["y"].to_numpy(dtype=np.float64)
     n = len(y)
     row = {c: None for c in columns}
-    row.update(store=store, item=item, n_obs=n,
+    row.update(key_values)
+    row.update(n_obs=n,
                start=pd.Timestamp(EPOCH + days[0]).date() if n else None)
     try:
         t_scale = float(days[-1] - days[0])

@@ -51,10 +51,12 @@ def history_window(sales: DataFrame, end_date: Column | str | None = None, days:
     return sales.where(F.col("date").between(F.date_sub(end, days), end))
 
 
-def usable(sales: DataFrame) -> DataFrame:
-    """Rows a model can use: store, item, sales (and the date) all present."""
-    return sales.where(F.col("store").isNotNull() & F.col("item").isNotNull() & F.col("sales").isNotNull()
-                       & F.col("date").isNotNull())
+def usable(sales: DataFrame, keys=KEYS) -> DataFrame:
+    """Rows a model can use: series keys, sales (and the date) all present."""
+    cond = F.col("sales").isNotNull() & F.col("date").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return sales.where(cond)
 
 
 def quarantine_reason() -> Column:
@@ -86,28 +88,29 @@ def dedupe_series(sales: DataFrame) -> DataFrame:
             .agg(F.min("sales").alias("sales"), F.count(F.lit(1)).alias("readings")))
 
 
-def _daily_usable(sales: DataFrame) -> DataFrame:
-    # Per usable (store, item, date): smallest sales and the number of rows.
-    return (usable(sales).groupBy("store", "item", "date")
+def _daily_usable(sales: DataFrame, keys=KEYS) -> DataFrame:
+    # Per usable (series, date): smallest sales and the number of rows.
+    return (usable(sales, keys).groupBy(*keys, "date")
             .agg(F.min("sales").alias("y"), F.count(F.lit(1)).alias("rows")))
 
 
-def training_series(sales: DataFrame, min_rows: int = MIN_ROWS, with_count: bool = False) -> DataFrame:
+def training_series(sales: DataFrame, min_rows: int = MIN_ROWS, with_count: bool = False, keys=KEYS) -> DataFrame:
     """Eligible series as (store, item, ds, y), one row per distinct date.
 
     A series is eligible with at least ``min_rows`` usable rows counted before
     de-duplication; ``y`` is the smallest sales of the date.  The row count is a
     window sum over the already de-duplicated days, so the later grouped fit
     reuses this window's partitioning on (store, item) and no extra shuffle or
-    join is needed."""
-    daily = _daily_usable(sales)
+    join is needed.  ``keys`` names the series key columns (any types)."""
+    keys = list(keys)
+    daily = _daily_usable(sales, keys)
     # One exchange on the series key serves both the window and the grouped fit
     # downstream; its partition count is fixed so the fit is spread over all cores.
-    daily = daily.repartition(compute_partitions(sales.sparkSession), "store", "item")
-    w = Window.partitionBy("store", "item")
+    daily = daily.repartition(compute_partitions(sales.sparkSession), *keys)
+    w = Window.partitionBy(*keys)
     out = (daily.withColumn("record_count", F.sum("rows").over(w))
            .where(F.col("record_count") >= min_rows)
-           .select("store", "item", F.col("date").alias("ds"), "y", *(["record_count"] if with_count else [])))
+           .select(*keys, F.col("date").alias("ds"), "y", *(["record_count"] if with_count else [])))
     return out
 
 

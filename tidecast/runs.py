@@ -370,6 +370,12 @@ def forecast_shared_orders(spark: SparkSession, data_dir: str, label: str = FC.D
     return FC.forecast_series(S.training_series(daily), label=label)
 
 
+def forecast_order_demand(spark: SparkSession, data_dir: str, label: str = FC.DEFAULT_LABEL) -> DataFrame:
+    """15-day forecasts with bounds per restaurant and menu item from the order
+    tables, fitted on zero-filled daily demand."""
+    return FC.forecast_order_demand(raw_orders(spark, data_dir), raw_order_items(spark, data_dir), label)
+
+
 def shared_model_forecast(spark: SparkSession, data_dir: str, label: str = FC.DEFAULT_LABEL) -> DataFrame:
     """The single-model forecast: one model fitted on the first eligible series, its 15 days given to every
     eligible series."""
