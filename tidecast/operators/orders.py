@@ -89,11 +89,24 @@ def zero_filled_daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     days without lines hold 0 units and ``filled`` true."""
     daily = (clean_order_lines(orders, items).groupBy(*DAILY_KEYS)
              .agg(F.sum("quantity").alias("units")))
-    bounds = daily.groupBy("restaurant_id", "item_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = bounds.select("restaurant_id", "item_id", F.explode(F.sequence("lo", "hi")).alias("date"))
-    joined = calendar.join(daily.withColumn("_has", F.lit(True)), DAILY_KEYS, "left")
-    return joined.select(*DAILY_KEYS, F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-                         F.col("_has").isNull().alias("filled"))
+    return densify(daily, ["restaurant_id", "item_id"], "units")
+
+
+def densify(daily: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One row per calendar day between each series' first and last date; days
+    without a row get 0 and ``filled`` true (a day present with a null value
+    also reads 0, with ``filled`` false).
+
+    Each series' days are gathered into one map (bounded by its number of days)
+    and the calendar is generated next to it, so only the sparse daily rows are
+    shuffled, never the dense calendar."""
+    per_series = daily.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("date", value))).alias("_m"),
+        F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    dense = per_series.select(*keys, "_m", F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    return dense.select(*keys, "date",
+                        F.coalesce(F.try_element_at("_m", F.col("date")), F.lit(0)).cast("bigint").alias(value),
+                        (~F.map_contains_key("_m", F.col("date"))).alias("filled"))
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:

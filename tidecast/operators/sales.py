@@ -157,16 +157,11 @@ def zero_filled_sales_series(sales: DataFrame) -> DataFrame:
     """Each usable series densified to one row per calendar day between its first
     and last date; added days carry 0 sales and ``filled`` true.
 
-    The calendar of each series is generated from its own bounds (one row per
-    series, exploded), then outer-joined to the actual days on the full key, so
-    no series is ever collected into one task."""
+    The calendar of each series is generated next to a map of its own days (at
+    most one entry per day), so the dense calendar is never shuffled."""
+    from tidecast.operators.orders import densify
     daily = _daily_usable(sales).select("store", "item", "date", F.col("y").alias("sales"))
-    bounds = daily.groupBy("store", "item").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = bounds.select("store", "item", F.explode(F.sequence("lo", "hi")).alias("date"))
-    return (calendar.join(daily, ["store", "item", "date"], "left")
-            .select("store", "item", "date",
-                    F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
-                    F.col("sales").isNull().alias("filled")))
+    return densify(daily, ["store", "item"], "sales")
 
 
 def first_eligible_series(sales: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
