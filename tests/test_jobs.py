@@ -212,3 +212,29 @@ def test_holiday_and_weekend_lifts(spark):
     assert [got[d] for d in days] == [0, 25, 50, 50, 50, 50, 25]
     weekend = {r.date: r.weekend for r in rows}
     assert weekend[dt.date(2024, 12, 15)] == 15 and weekend[dt.date(2024, 12, 16)] == 0
+
+
+def test_order_demand_forecast_with_text_keys_and_zero_fill(spark):
+    # Made-up orders for the test: one restaurant sells every other day only.
+    orders, items = [], []
+    for i in range(120):
+        day_ts = dt.datetime(2025, 1, 1, 12) + dt.timedelta(days=i)
+        orders.append((i, " RST-9 ", 1, day_ts, 10.0))
+        if i % 2 == 0:
+            items.append((i, "itm-1", "Soup", 4, 2.5))
+        items.append((i, "itm-2", "Tea", 1, 1.0))
+    odf = spark.createDataFrame(orders, "order_id bigint, restaurant_id string, customer_id bigint, "
+                                        "order_date timestamp, total_amount double")
+    idf = spark.createDataFrame(items, "order_id bigint, item_id string, item_name string, quantity bigint, "
+                                       "unit_price double")
+    out = FC.forecast_order_demand(odf, idf, yearly=False).collect()
+    per = {}
+    for r in out:
+        assert 0 <= r.yhat_lower <= r.yhat <= r.yhat_upper
+        per.setdefault((r.restaurant_id, r.item_id), []).append(r.yhat)
+    assert set(per) == {("rst-9", "itm-1"), ("rst-9", "itm-2")} and all(len(v) == 15 for v in per.values())
+    # Zero-filled soup sells 4 every other day: about 2 a day, not 4.
+    assert 1.0 < sum(per[("rst-9", "itm-1")]) / 15 < 3.0
+    sparse = FC.forecast_order_demand(odf, idf, yearly=False, zero_fill=False).collect()
+    # Without zero-filling the soup has only 60 days of history: below the 90-day gate.
+    assert {(r.restaurant_id, r.item_id) for r in sparse} == {("rst-9", "itm-2")}
