@@ -22,7 +22,7 @@ ia AS (SELECT k.item_id, k.date, AVG(p.units) AS item_avg FROM k LEFT JOIN d p O
 r AS (SELECT restaurant_id, date, COALESCE(SUM(total_amount), 0) AS revenue FROM o GROUP BY 1, 2),
 ra AS (SELECT a.restaurant_id, a.date, AVG(p.revenue) AS rest_avg FROM r a
        LEFT JOIN r p ON p.restaurant_id = a.restaurant_id AND p.date < a.date GROUP BY 1, 2)
-SELECT l.restaurant_id, l.item_id, CAST(l.date AS TIMESTAMPTZ) AS event_timestamp,
+SELECT l.restaurant_id, l.item_id, timezone('UTC', CAST(l.date AS TIMESTAMP)) AS event_timestamp,
        CAST(l.lag1 AS FLOAT) AS demand_lag_1, CAST(l.lag7 AS FLOAT) AS demand_lag_7,
        CAST(roll.mean7 AS FLOAT) AS demand_rolling_mean_7, CAST(roll.std7 AS FLOAT) AS demand_rolling_std_7,
        CAST(ia.item_avg AS FLOAT) AS item_avg_quantity, CAST(ra.rest_avg AS FLOAT) AS restaurant_avg_revenue,

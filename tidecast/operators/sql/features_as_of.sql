@@ -11,5 +11,5 @@ c AS (
                                                         f.demand_lag_7 DESC NULLS LAST) AS rn
   FROM e JOIN f ON f.restaurant_id = e.restaurant_id AND f.item_id = e.item_id
                 AND f.ts <= e.et AND f.ts >= e.et - INTERVAL 365 DAY)
-SELECT e.restaurant_id, e.item_id, CAST(e.et AS TIMESTAMPTZ) AS event_timestamp, c.demand_lag_1, c.demand_lag_7
+SELECT e.restaurant_id, e.item_id, timezone('UTC', e.et) AS event_timestamp, c.demand_lag_1, c.demand_lag_7
 FROM e LEFT JOIN c ON c.eid = e.eid AND c.rn = 1

@@ -10,7 +10,7 @@ c AS (
                                                         f.demand_lag_7 DESC NULLS LAST) AS rn
   FROM e JOIN f ON f.restaurant_id = e.restaurant_id AND f.item_id = e.item_id
                 AND f.ts <= e.et AND f.ts >= e.et - INTERVAL 365 DAY)
-SELECT e.restaurant_id, e.item_id, CAST(e.et AS TIMESTAMPTZ) AS event_timestamp,
+SELECT e.restaurant_id, e.item_id, timezone('UTC', e.et) AS event_timestamp,
        [CAST(CAST(('0x' || substr(md5(e.restaurant_id), 1, 8)) AS UBIGINT) % 100 AS DOUBLE),
         CAST(CAST(('0x' || substr(md5(e.item_id), 1, 8)) AS UBIGINT) % 50 AS DOUBLE),
         CAST(isodow(CAST(e.et AS DATE)) - 1 AS DOUBLE), CAST(month(CAST(e.et AS DATE)) AS DOUBLE),
