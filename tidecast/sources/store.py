@@ -80,6 +80,21 @@ def forecast_rows(batch: DataFrame, run_id: str | None, created_at: Column) -> D
         F.col("model_version").cast("string"))
 
 
+def _stored_ids_for(rows: DataFrame, table: str) -> DataFrame:
+    """Ids already in ``table`` that a batch could collide with.
+
+    A batch row's id covers its forecast date, so only stored rows within the
+    batch's date range can hold it; the range is pushed into the table scan as
+    literal bounds (two values computed from the batch), so files of other
+    periods are skipped by their statistics instead of read."""
+    spark = rows.sparkSession
+    span = rows.agg(F.min("forecast_date").alias("lo"), F.max("forecast_date").alias("hi")).first()
+    stored = spark.table(table)
+    if span is None or span["lo"] is None:
+        return stored.select("id").limit(0)
+    return stored.where(F.col("forecast_date").between(F.lit(span["lo"]), F.lit(span["hi"]))).select("id")
+
+
 def ensure_forecast_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(FORECASTS, {})}) USING parquet")
 
@@ -89,15 +104,16 @@ def append_forecasts(batch: DataFrame, table: str, run_id: str | None = None, cr
     """Append a batch to the forecast table without touching earlier rows.
 
     Every new row gets ``created_at`` (the append time, UTC) and a key-derived
-    id; with ``check_ids`` the batch's ids are first checked against the table
-    (a semi-join on id) and the append refuses to write a clashing id.
+    id; with ``check_ids`` the batch's ids are first checked against the stored
+    rows of the same forecast dates (where a re-appended batch would sit) and
+    the append refuses to write a clashing id.
     Returns the number of rows stored."""
     spark = batch.sparkSession
     ensure_forecast_table(spark, table)
     created_at = F.current_timestamp() if created_at is None else created_at
     rows = forecast_rows(batch, run_id, created_at)
     if check_ids:
-        clash = rows.select("id").join(spark.table(table).select("id"), "id", "left_semi").limit(1).count()
+        clash = rows.select("id").join(_stored_ids_for(rows, table), "id", "left_semi").limit(1).count()
         if clash:
             raise ValueError("a forecast id of this batch is already stored; the batch was appended before")
     obs = Observation(f"appended_{id(rows)}")
@@ -115,7 +131,7 @@ def resume_forecast_append(batch: DataFrame, table: str, run_id: str | None = No
     ensure_forecast_table(spark, table)
     created_at = F.current_timestamp() if created_at is None else created_at
     rows = forecast_rows(batch, run_id, created_at)
-    missing = rows.join(spark.table(table).select("id"), "id", "left_anti")
+    missing = rows.join(_stored_ids_for(rows, table), "id", "left_anti")
     obs = Observation(f"resumed_{id(rows)}")
     # The anti-join reads the table being written; materialise the missing rows
     # first so the write does not race its own input.
