@@ -58,3 +58,16 @@ def test_model_store_reads_one_run_partition(spark, tmp_path):
     plan = a._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_id" in plan
     assert '"yearly_seasonality": false' in ST.load_models(spark, path, "runB").first().params_json
+
+
+def test_tables_reattach_to_their_files_in_a_new_catalog(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS sink_tests")
+    table = "sink_tests.forecasts_reattach"
+    ST.ensure_forecast_table(spark, table)
+    ST.append_forecasts(_batch(spark, "r5"), table)
+    # Forget the table in the catalog only (its files stay), as a new session would.
+    spark.sql(f"DROP TABLE {table}")
+    ST.ensure_forecast_table(spark, table)
+    assert spark.table(table).count() == 6
+    ST.append_forecasts(_batch(spark, "r6"), table)
+    assert spark.table(table).count() == 12

@@ -37,12 +37,44 @@ def _ddl(schema, comments: dict[str, str]) -> str:
     return ", ".join(cols)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of a job table: ``<database location>/<table name>``."""
+    db, name = table.split(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/") + "/" + name
+
+
+def create_table(spark: SparkSession, table: str, columns_ddl: str, partitioned_by: str | None = None,
+                 comment: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Create a Parquet table at its database's folder if the catalog lacks it.
+
+    The table is declared with an explicit location, so a new session (or a
+    catalog that forgot it) re-attaches to the files already written there
+    instead of failing on a non-empty folder; the append-only tables keep their
+    history across sessions this way."""
+    if spark.catalog.tableExists(table):
+        return
+    sql = f"CREATE TABLE IF NOT EXISTS {table} ({columns_ddl}) USING parquet"
+    if partitioned_by:
+        sql += f" PARTITIONED BY ({partitioned_by})"
+    sql += f" LOCATION '{table_location(spark, table)}'"
+    if comment:
+        sql += " COMMENT '" + comment.replace("'", "\\'") + "'"
+    if properties:
+        sql += " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+    spark.sql(sql)
+    if partitioned_by:
+        try:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        except Exception as exc:  # a brand-new table has no folder yet: nothing to recover
+            if "does not exist" not in str(exc) and "FileNotFound" not in str(exc):
+                raise
+
+
 def create_tables(spark: SparkSession, database: str = DATABASE) -> None:
     """Create the database and the sales table, with column comments, if absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(SALES_TABLE_NAME, database)} "
-              f"({_ddl(SALES_TABLE, SALES_TABLE_COMMENTS)}) USING parquet "
-              f"COMMENT 'Daily units per store and item'")
+    create_table(spark, qualified(SALES_TABLE_NAME, database), _ddl(SALES_TABLE, SALES_TABLE_COMMENTS),
+                 comment="Daily units per store and item")
 
 
 def write_sales(sales: DataFrame, database: str = DATABASE) -> int:
@@ -96,7 +128,7 @@ def _stored_ids_for(rows: DataFrame, table: str) -> DataFrame:
 
 
 def ensure_forecast_table(spark: SparkSession, table: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(FORECASTS, {})}) USING parquet")
+    create_table(spark, table, _ddl(FORECASTS, {}), comment="Append-only forecast batches")
 
 
 def append_forecasts(batch: DataFrame, table: str, run_id: str | None = None, created_at: Column | None = None,
@@ -161,8 +193,8 @@ def write_features(features: DataFrame, table: str, batch: str, ttl_days: int =
     """Append feature rows to the feature table as partition ``batch``, recording
     the features' lifetime on the table; returns the rows of that batch."""
     spark = features.sparkSession
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(FEATURES, {})}, `batch` string) USING parquet "
-              f"PARTITIONED BY (batch) TBLPROPERTIES ('feature_ttl_days' = '{int(ttl_days)}')")
+    create_table(spark, table, _ddl(FEATURES, {}) + ", `batch` string", partitioned_by="batch",
+                 properties={"feature_ttl_days": str(int(ttl_days))})
     (features.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES.fields], F.lit(batch).alias("batch"))
      .write.insertInto(table))
     return spark.table(table).where(F.col("batch") == F.lit(batch)).drop("batch")
@@ -171,9 +203,8 @@ def write_features(features: DataFrame, table: str, batch: str, ttl_days: int =
 def write_side_table(rows: DataFrame, table: str) -> None:
     """Append rows to a side table (created from the rows' schema if absent)."""
     spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        # Created from the schema alone, so the rows' plan runs only once.
-        spark.createDataFrame([], rows.schema).write.format("parquet").saveAsTable(table)
+    # Created from the schema alone, so the rows' plan runs only once.
+    create_table(spark, table, _ddl(rows.schema, {}))
     rows.write.insertInto(table)
 
 
