@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidecast.operators import sales as S
 from tidecast.plans import forecasting as FC
 
 

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.dates import calendar_columns, date_of, demand_effect_columns
+from tidecast.functions.dates import calendar_columns, demand_effect_columns
 from tidecast.functions.model_terms import seasonal_terms
 from tidecast.operators import features as FT
 from tidecast.operators import lookup as LK
