@@ -194,7 +194,10 @@ def features_as_of(entities: DataFrame, features: DataFrame, feature_cols=("dema
 
     joined = same_day.join(carried, [*keys, "_day"], "left")
     match = F.coalesce(F.col("_m"), F.col("_c"))
-    fresh = match["event_timestamp"] >= F.col("event_timestamp") - F.expr(f"INTERVAL {int(ttl_days)} DAYS")
+    # Age in exact microseconds, so the session time zone (and daylight saving)
+    # cannot move the limit.
+    limit = F.lit(int(ttl_days) * 86_400_000_000)
+    fresh = F.unix_micros(match["event_timestamp"]) >= F.unix_micros(F.col("event_timestamp")) - limit
     return joined.select(*keys, "event_timestamp",
                          *[F.when(fresh, match[c]).alias(c) for c in value_cols])
 
