@@ -71,3 +71,35 @@ def test_tables_reattach_to_their_files_in_a_new_catalog(spark):
     assert spark.table(table).count() == 6
     ST.append_forecasts(_batch(spark, "r6"), table)
     assert spark.table(table).count() == 12
+
+
+def test_training_job_side_effects(spark, data_root, tmp_path):
+    import json
+    from tidecast.plans.training import train_models
+    raw = spark.read.parquet(str(data_root / "sf0.01" / "raw_sales_data.parquet"))
+    run = train_models(raw, str(tmp_path / "models"), run_id="run-test", database="train_tests")
+    models = run.models.collect()
+    assert models and all(r.run_id == "run-test" for r in models)
+    # The sales table holds the conformed window and keeps its column comments.
+    table = spark.table("train_tests.raw_sales_data")
+    assert table.count() == run.rows_written > 0
+    comments = {c.name: c.description for c in spark.catalog.listColumns("train_tests.raw_sales_data")}
+    assert comments["sales"] and comments["processing_timestamp"]
+    assert table.select("processing_timestamp").distinct().count() == 1
+    # Running again replaces the table instead of adding a second copy.
+    again = train_models(raw, str(tmp_path / "models"), run_id="run-test-2", database="train_tests")
+    assert spark.table("train_tests.raw_sales_data").count() == again.rows_written == run.rows_written
+    logged = {r.run_id: r for r in spark.table("train_tests.training_runs").collect()}
+    assert set(logged) == {"run-test", "run-test-2"}
+    assert json.loads(logged["run-test"].params_json)["changepoint_prior_scale"] == 0.05
+    assert run.readiness.series_in_scope >= run.readiness.sufficient_series
+
+
+def test_forecast_window_ends_at_the_given_date(spark, data_root):
+    import datetime as dt
+    from tidecast.plans.forecasting import forecast_demand
+    raw = spark.read.parquet(str(data_root / "sf0.01" / "raw_sales_data.parquet"))
+    out = forecast_demand(raw, end_date="2025-06-30").collect()
+    assert out
+    assert min(r.forecast_date for r in out) > dt.date(2025, 3, 31)
+    assert max(r.forecast_date for r in out) <= dt.date(2025, 7, 15)
