@@ -30,7 +30,7 @@ from tidecast.plans import scoring as SC
 from tidecast.plans import training as TR
 from tidecast.plans.modeling import fit_models as _fit_models
 from tidecast.sources.feature_file import read_feature_file
-from tidecast.session import scratch_path
+from tidecast.session import cut_lineage, scratch_path
 from tidecast.sources import store as ST
 from tidecast.sources.tables import raw_order_items, raw_orders, raw_sales, read_table, saved_models, stored_forecasts
 
@@ -418,7 +418,9 @@ def forecast_notification(spark: SparkSession, data_dir: str, label: str = FC.DE
     """The dashboard notice for the newest run's forecast batch: type, time, row count, a five-row preview
     and JSON text."""
     batch = FC.forecast_from_saved_models(saved_models(spark, data_dir), raw_sales(spark, data_dir), None, label)
-    return FC.forecast_notification(batch)
+    # The notice reads the batch twice (row count and preview); saving it once in
+    # the checkpoint folder keeps the sales scan behind it from running twice.
+    return FC.forecast_notification(cut_lineage(batch, "notice-batch"))
 
 
 def train_models(spark: SparkSession, data_dir: str, run_id: str | None = None, end_date: str | None = None,
