@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +52,18 @@ def get_session(master: str | None = None, app_name: str = "tidecast", shuffle_p
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a local
-    run or a test) is a fresh folder made and set.
+    Read from ``spark.checkpoint.dir``; a session without that setting (a local
+    run or a test) uses a folder under its warehouse, which executors share too.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="tidecast-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not current:
+        current = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        spark.conf.set("spark.checkpoint.dir", current)
+    spark.sparkContext.setCheckpointDir(current)
+    return current
+
+
+_saved: dict[str, SparkSession] = {}
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -70,11 +72,36 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     start from the saved files instead of the whole upstream plan.
 
     Writing a table computes the plan once; an unpersisted ``checkpoint()``
-    would compute it twice (once to count, once to save)."""
+    would compute it twice (once to count, once to save).  The table stays until
+    ``drop_saved`` or the end of this Python process."""
+    return save_table(df, name)[0]
+
+
+def save_table(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
+    """``cut_lineage`` that also returns the table's path, for ``drop_saved``."""
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    _saved[path] = spark
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def drop_saved(path: str) -> None:
+    """Delete a table made by ``save_table`` in this process; other paths are left alone."""
+    spark = _saved.pop(path, None)
+    if spark is None:
+        return
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _drop_all_saved() -> None:
+    for path, spark in list(_saved.items()):
+        if spark.sparkContext._jsc is None:  # already stopped: its gateway cannot delete
+            continue
+        with contextlib.suppress(Exception):  # the process is ending; a lost gateway must not mask its result
+            drop_saved(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -82,6 +109,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def put_package_on_worker_path(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the caller did.
+
+    That is enough where executors see the caller's folders; elsewhere ship the
+    package with ``--py-files``, which workers search as well."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
+
+
 def compute_partitions(spark: SparkSession, per_core: int = 4) -> int:
     """Partition count for CPU-heavy grouped work (the per-series fit).
 
