@@ -100,7 +100,10 @@ class BytePairs:
         return b"".join(map(self.token.__getitem__, ranks))
 
 
-byte_pairs = cache(BytePairs)  # a worker builds each vocabulary once
+@cache
+def byte_pairs(ranks: bytes) -> BytePairs:
+    """The coder for a rank file's content; a worker builds it once."""
+    return BytePairs(ranks)
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
