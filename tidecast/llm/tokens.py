@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BATCH_BYTES = 8_000_000  # text encoded at once; a longer document is encoded alone
 MOST_PIECES = 1_000_000  # remembered pieces in a worker
@@ -77,7 +78,7 @@ class BatchEncoder:
 
 def by_size(batch: pa.RecordBatch, text_column: int = 1, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` with at most ``most`` bytes of text each, or one row."""
-    sizes = pa.compute.binary_length(batch.column(text_column)).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(batch.column(text_column)).to_numpy(zero_copy_only=False)
     start = held = 0
     for i, size in enumerate(sizes.tolist()):
         if i > start and held + size > most:
