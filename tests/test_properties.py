@@ -73,13 +73,18 @@ def test_stream_equals_batch_and_survives_a_restart(spark, data_root, tmp_path):
     files = sorted(p for p in inbox.rglob("*.parquet"))
     feed = tmp_path / "feed"
     feed.mkdir()
+    # A third of the lines arrive only after the first run, some of them for orders it has read.
+    late = F.pmod(F.xxhash64("order_id", "item_id"), F.lit(3)) == 0
+    items.where(~late).write.parquet(str(tmp_path / "lines"))
+    items_path = str(tmp_path / "lines")
     log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
     os.link(files[0], feed / "a.parquet")
-    start_daily_demand(spark, str(feed), items, log, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_daily_demand(spark, str(feed), items_path, log, ckpt, max_files_per_trigger=1).awaitTermination()
     # Restart with more files: the checkpoint resumes where the first run stopped.
+    items.where(late).write.mode("append").parquet(items_path)
     os.link(files[1], feed / "b.parquet")
     os.link(files[2], feed / "c.parquet")
-    start_daily_demand(spark, str(feed), items, log, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_daily_demand(spark, str(feed), items_path, log, ckpt, max_files_per_trigger=1).awaitTermination()
     got = sorted(tuple(r) for r in daily_demand_table(spark, log).collect())
     want = sorted(tuple(r) for r in daily_item_sales(orders, items).collect())
     assert got == want

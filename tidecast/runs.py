@@ -62,7 +62,7 @@ def warehouse_path(spark: SparkSession, name: str) -> str:
 def sales_history_window(spark: SparkSession, data_dir: str, end_date: str | None = None) -> DataFrame:
     """The training window: conformed sales rows dated within the 90 days up to ``end_date`` (default: the
     latest date), both ends included."""
-    return S.history_window(_sales(spark, data_dir), end_date)
+    return S.recent_sales(raw_sales(spark, data_dir), end_date)
 
 
 def dedupe_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -515,8 +515,8 @@ def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidecast.streaming.daily_demand import daily_demand_table, start_daily_demand
     base = scratch_path(spark, f"daily-demand-{uuid.uuid4().hex}")
     log, ckpt = os.path.join(base, "log"), os.path.join(base, "checkpoint")
-    q = start_daily_demand(spark, os.path.join(data_dir, "raw_orders.parquet"), raw_order_items(spark, data_dir),
-                           log, ckpt)
+    q = start_daily_demand(spark, os.path.join(data_dir, "raw_orders.parquet"),
+                           os.path.join(data_dir, "raw_order_items.parquet"), log, ckpt)
     q.awaitTermination()
     return daily_demand_table(spark, log)
 

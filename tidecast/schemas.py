@@ -65,16 +65,6 @@ FITTED_MODELS = T.StructType([
     T.StructField("status", T.StringType(), True),
 ])
 
-SAVED_MODELS = T.StructType([
-    T.StructField("run_id", T.StringType(), True),
-    T.StructField("store", T.IntegerType(), True),
-    T.StructField("item", T.IntegerType(), True),
-] + MODEL_COEFFICIENTS + [
-    T.StructField("status", T.StringType(), True),
-    T.StructField("saved_at", T.TimestampType(), True),
-    T.StructField("params_json", T.StringType(), True),
-])
-
 FEATURE_FILE = T.StructType([
     T.StructField("restaurant_id", T.StringType(), True),
     T.StructField("item_id", T.StringType(), True),
@@ -103,22 +93,6 @@ FEATURES = T.StructType([
     T.StructField("is_weekend", T.LongType(), True),
 ])
 
-RAW_ORDERS = T.StructType([
-    T.StructField("order_id", T.LongType(), True),
-    T.StructField("restaurant_id", T.StringType(), True),
-    T.StructField("customer_id", T.LongType(), True),
-    T.StructField("order_date", T.TimestampType(), True),
-    T.StructField("total_amount", T.DoubleType(), True),
-])
-
-RAW_ORDER_ITEMS = T.StructType([
-    T.StructField("order_id", T.LongType(), True),
-    T.StructField("item_id", T.StringType(), True),
-    T.StructField("item_name", T.StringType(), True),
-    T.StructField("quantity", T.LongType(), True),
-    T.StructField("unit_price", T.DoubleType(), True),
-])
-
 PREDICTION = T.StructType([
     T.StructField("item_id", T.IntegerType(), True),
     T.StructField("forecast_date", T.DateType(), True),

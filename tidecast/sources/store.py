@@ -17,7 +17,6 @@ from tidecast.session import cut_lineage
 DATABASE = "forecasting"
 SALES_TABLE_NAME = "raw_sales_data"
 FORECAST_TABLE_NAME = "forecasts"
-MODEL_TABLE_NAME = "saved_models"
 FEATURE_TABLE_NAME = "demand_features"
 FEATURE_TTL_DAYS = 365
 
@@ -112,8 +111,11 @@ def forecast_rows(batch: DataFrame, run_id: str | None, created_at: Column) -> D
         F.col("model_version").cast("string"))
 
 
-def _stored_ids_for(rows: DataFrame, table: str) -> DataFrame:
-    """Ids already in ``table`` that a batch could collide with.
+FORECAST_KEYS = ["store", "item", "forecast_date"]
+
+
+def _stored_keys_for(rows: DataFrame, table: str) -> DataFrame:
+    """Ids, with their keys, already in ``table`` that a batch could collide with.
 
     A batch row's id covers its forecast date, so only stored rows within the
     batch's date range can hold it; the range is pushed into the table scan as
@@ -123,8 +125,8 @@ def _stored_ids_for(rows: DataFrame, table: str) -> DataFrame:
     span = rows.agg(F.min("forecast_date").alias("lo"), F.max("forecast_date").alias("hi")).first()
     stored = spark.table(table)
     if span is None or span["lo"] is None:
-        return stored.select("id").limit(0)
-    return stored.where(F.col("forecast_date").between(F.lit(span["lo"]), F.lit(span["hi"]))).select("id")
+        return stored.select("id", *FORECAST_KEYS).limit(0)
+    return stored.where(F.col("forecast_date").between(F.lit(span["lo"]), F.lit(span["hi"]))).select("id", *FORECAST_KEYS)
 
 
 def ensure_forecast_table(spark: SparkSession, table: str) -> None:
@@ -145,7 +147,7 @@ def append_forecasts(batch: DataFrame, table: str, run_id: str | None = None, cr
     created_at = F.current_timestamp() if created_at is None else created_at
     rows = forecast_rows(batch, run_id, created_at)
     if check_ids:
-        clash = rows.select("id").join(_stored_ids_for(rows, table), "id", "left_semi").limit(1).count()
+        clash = rows.select("id").join(_stored_keys_for(rows, table), "id", "left_semi").limit(1).count()
         if clash:
             raise ValueError("a forecast id of this batch is already stored; the batch was appended before")
     obs = Observation(f"appended_{id(rows)}")
@@ -158,12 +160,18 @@ def resume_forecast_append(batch: DataFrame, table: str, run_id: str | None = No
 
     Ids depend on (run, store, item, forecast_date) only, so rows written by an
     interrupted earlier attempt are found by an anti-join on id and kept as
-    they are; rerunning after success writes nothing.  Returns rows written."""
+    they are; rerunning after success writes nothing.  An id that is stored for
+    another key is an error, never a skipped forecast.  Returns rows written."""
     spark = batch.sparkSession
     ensure_forecast_table(spark, table)
     created_at = F.current_timestamp() if created_at is None else created_at
     rows = forecast_rows(batch, run_id, created_at)
-    missing = rows.join(_stored_ids_for(rows, table), "id", "left_anti")
+    stored = _stored_keys_for(rows, table)
+    same_key = [rows[c].eqNullSafe(stored[c]) for c in FORECAST_KEYS]
+    other_key = ~(same_key[0] & same_key[1] & same_key[2])
+    if not rows.join(stored, (rows["id"] == stored["id"]) & other_key, "left_semi").isEmpty():
+        raise ValueError("an id of this batch is stored for another store, item or date; append under another run_id")
+    missing = rows.join(stored, "id", "left_anti")
     obs = Observation(f"resumed_{id(rows)}")
     # The anti-join reads the table being written; materialise the missing rows
     # first so the write does not race its own input.

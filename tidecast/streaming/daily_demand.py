@@ -1,13 +1,12 @@
-"""Daily demand kept up to date while orders stream in.
+"""Daily demand kept up to date while orders and their lines stream in.
 
-Orders are read as a file stream.  Re-sent orders are dropped by a streaming
-de-duplication on ``order_id`` whose state (the ids seen) lives in the
-checkpoint, so a restart resumes with the same memory.  Each micro-batch joins
-its new orders to their lines (reading only the lines in the batch's order-id
-range) and sums them per restaurant, item and UTC day;
-the partial sums are written to a log partitioned by batch id.  Because an
-order is counted in exactly one batch, the daily table is the sum of the log
-over batches -- late orders land in their own day however late they arrive.
+Orders and order lines are both read as file streams and joined on ``order_id``, so a
+line is counted whether it arrives before or after its order.  Re-sent orders are
+dropped by a streaming de-duplication.  The state of both lives in the checkpoint,
+so a restart resumes with the same memory.  Each micro-batch sums its newly joined
+lines per restaurant, item, UTC day and order into a log partitioned by batch id.
+Each line is joined in exactly one batch, so the daily table is the sum of the log --
+late orders land in their own day however late they arrive.
 
 Writing batch ``n`` replaces partition ``batch_id=n``, so a batch replayed after
 a failure overwrites its own partial result instead of adding it twice.
@@ -17,54 +16,50 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
-from tidecast.operators.orders import DAILY_KEYS, clean_order_lines
+from tidecast.functions.dates import date_of
+from tidecast.operators.orders import DAILY_KEYS, normalize_restaurant
 from tidecast.streaming.files import stream_location
 
 
-def start_daily_demand(spark: SparkSession, orders_path: str, items: DataFrame, log_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the stream from ``orders_path`` (a Parquet file or folder of files)."""
-    schema = spark.read.parquet(orders_path).schema
-    folder, pattern = stream_location(orders_path)
-    reader = spark.readStream.schema(schema)
+def _stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    folder, pattern = stream_location(path)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    orders = reader.parquet(folder).dropDuplicates(["order_id"])
+    return reader.parquet(folder)
+
+
+def start_daily_demand(spark: SparkSession, orders_path: str, items_path: str, log_path: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from two Parquet files or folders of files."""
+    orders = _stream(spark, orders_path, max_files_per_trigger)
+    once = orders.select("order_id", normalize_restaurant(F.col("restaurant_id")).alias("restaurant_id"),
+                         date_of(orders, "order_date").alias("date")).dropDuplicates(["order_id"])
+    lines = _stream(spark, items_path, max_files_per_trigger).select("order_id", "item_id", "quantity")
+    joined = once.where(F.col("restaurant_id").isNotNull()).join(lines, "order_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Read only the lines that can belong to this batch: the batch's order-id
-        # range is pushed into the line scan as literal bounds (row groups outside
-        # it are skipped by their statistics), then a semi-join keeps the lines of
-        # the batch's own orders.  Two numbers per batch reach the driver.
-        bounds = batch.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        mine = items.where(F.col("order_id").between(int(bounds["lo"]), int(bounds["hi"])))
-        mine = mine.join(batch.select("order_id"), "order_id", "left_semi")
-        lines = clean_order_lines(batch, mine)
-        partial = (lines.groupBy(*DAILY_KEYS)
-                   .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"),
-                        F.count_distinct("order_id").alias("orders")))
+        partial = batch.groupBy(*DAILY_KEYS, "order_id").agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
         partial.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
 
-    writer = orders.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = joined.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def daily_demand_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """The daily table: partial sums of every batch added up per key."""
+    """The daily table: partial sums of every batch added up per key, each order counted once."""
     try:
         log = spark.read.parquet(log_path)
     except AnalysisException:
         return spark.createDataFrame([], "restaurant_id string, item_id string, date date, units bigint, "
                                          "lines bigint, orders bigint")
     return (log.groupBy(*DAILY_KEYS)
-            .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"), F.sum("orders").alias("orders")))
+            .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"), F.count_distinct("order_id").alias("orders")))

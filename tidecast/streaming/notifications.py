@@ -7,10 +7,11 @@ id order) to a log partitioned by batch id -- five rows per group and batch,
 never a whole group.  A group's notice combines its log entries: counts add
 up and the first five of the kept candidates are the group's first five.
 
-A group is complete once rows of a later day have arrived; complete groups
-are emitted once to the notice table (an anti-join against notices already
-sent makes a replayed batch send nothing twice).  ``flush_notices`` emits the
-groups still open when a finite stream ends.
+A group is complete once rows of a later day have arrived; its notice then goes
+to the notice table.  Rows that arrive later still are counted in a revised
+notice.  A notice is sent only if none with that count was sent for the group, so
+a replayed batch sends nothing twice.  ``flush_notices`` emits the groups still
+open when a finite stream ends.
 """
 
 from __future__ import annotations
@@ -73,8 +74,9 @@ def _emit(spark: SparkSession, log_path: str, notices_path: str, only_complete:
         notices = notices.where(F.col("run_date") < latest)
     sent = _read_if_present(spark, notices_path)
     if sent is not None:
-        sent = sent.select(*GROUP)
-        notices = notices.join(sent, [notices[g].eqNullSafe(sent[g]) for g in GROUP], "left_anti")
+        same = [*GROUP, "count"]
+        sent = sent.select(*same)
+        notices = notices.join(sent, [notices[g].eqNullSafe(sent[g]) for g in same], "left_anti")
     notices.write.mode("append").parquet(notices_path)
 
 
@@ -104,4 +106,7 @@ def flush_notices(spark: SparkSession, log_path: str, notices_path: str) -> None
 
 
 def read_notices(spark: SparkSession, notices_path: str) -> DataFrame:
-    return spark.read.parquet(notices_path)
+    """The last notice of each group: the one that counts the most rows."""
+    sent = spark.read.parquet(notices_path)
+    last = sent.groupBy(*GROUP).agg(F.max_by(F.struct("type", "count", "predictions"), "count").alias("n"))
+    return last.select(*GROUP, "n.*")
