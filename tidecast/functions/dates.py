@@ -35,11 +35,6 @@ def is_weekend(date_col: Column) -> Column:
     return F.when(F.weekday(date_col) >= 5, F.lit(1)).otherwise(F.lit(0))
 
 
-def day_number(date_col: Column) -> Column:
-    """Days since 1970-01-01."""
-    return F.unix_date(date_col)
-
-
 def midnight_utc(date_col: Column) -> Column:
     """The instant at 00:00 UTC of a date."""
     return F.timestamp_seconds(F.unix_date(date_col).cast("bigint") * F.lit(86400))

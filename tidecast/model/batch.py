@@ -44,7 +44,7 @@ def fit_group(pdf: pd.DataFrame, enabled: tuple[bool, bool, bool], columns: list
         row.update(k=fit.k, m=fit.m, sigma_obs=fit.sigma, changepoints_t=cps.tolist(),
                    delta=fit.delta.tolist(), beta=fit.beta.tolist(), objective=fit.objective, status="ok")
     except Exception as exc:  # one failed series must not stop the others
-        row.update(status=f"failed: {exc}"[:500])
+        row.update(status=f"failed: {exc}")
     return pd.DataFrame([row], columns=columns)
 
 

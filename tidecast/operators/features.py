@@ -173,7 +173,8 @@ def features_as_of(entities: DataFrame, features: DataFrame, feature_cols=("dema
                                   null_payload.alias("_p"),
                                   *[F.lit(None).cast(f.schema[c].dataType).alias(f"_o{i}") for i, c in enumerate(tie)])))
     w_day = (Window.partitionBy(*keys, "_day")
-             .orderBy(F.col("_ts").asc(), F.col("_kind").asc(), *[F.col(f"_o{i}").asc_nulls_first() for i in range(len(tie))])
+             .orderBy(F.col("_ts").asc(), F.col("_kind").asc(), *[F.col(f"_o{i}").asc_nulls_first() for i in range(len(tie))],
+                      F.col("_p").asc_nulls_first())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_day = (both.withColumn("_m", F.last("_p", ignorenulls=True).over(w_day))
                 .where(F.col("_kind") == 1)

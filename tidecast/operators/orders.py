@@ -10,7 +10,7 @@ before its own shuffle, so hot restaurants and items only add to map-side sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.dates import date_of
@@ -84,29 +84,29 @@ def daily_item_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
                  F.count_distinct("order_id").alias("orders")))
 
 
-def zero_filled_daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+def zero_filled_daily_sales(orders: DataFrame, items: DataFrame, until: Column | None = None) -> DataFrame:
     """Daily units with every day between a series' first and last sale present;
-    days without lines hold 0 units and ``filled`` true."""
+    days without lines hold 0 units and ``filled`` true.  With ``until`` every
+    series goes on to that date."""
     daily = (clean_order_lines(orders, items).groupBy(*DAILY_KEYS)
              .agg(F.sum("quantity").alias("units")))
-    return densify(daily, ["restaurant_id", "item_id"], "units")
+    return densify(daily, ["restaurant_id", "item_id"], "units", until)
 
 
-def densify(daily: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """One row per calendar day between each series' first and last date; days
-    without a row get 0 and ``filled`` true (a day present with a null value
-    also reads 0, with ``filled`` false).
+def densify(daily: DataFrame, keys: list[str], value: str, until: Column | None = None) -> DataFrame:
+    """One row per calendar day between each series' first and last date (or
+    ``until``, if later); days without a row get 0 and ``filled`` true (a day
+    present with a null value also reads 0, with ``filled`` false).
 
-    Each series' days are gathered into one map (bounded by its number of days)
-    and the calendar is generated next to it, so only the sparse daily rows are
-    shuffled, never the dense calendar."""
-    per_series = daily.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("date", value))).alias("_m"),
-        F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    dense = per_series.select(*keys, "_m", F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    return dense.select(*keys, "date",
-                        F.coalesce(F.try_element_at("_m", F.col("date")), F.lit(0)).cast("bigint").alias(value),
-                        (~F.map_contains_key("_m", F.col("date"))).alias("filled"))
+    Each row is repeated for the days up to the series' next row, so the work grows
+    with the days made, and only the sparse daily rows are shuffled."""
+    end = F.col("date") if until is None else F.greatest(F.col("date"), until)
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    gaps = daily.select(*keys, F.col("date").alias("_from"), F.coalesce(value, F.lit(0)).cast("bigint").alias("_value"),
+                        F.coalesce(F.date_sub(following, 1), end).alias("_to"))
+    filled = F.col("date") != F.col("_from")
+    return gaps.select("*", F.explode(F.sequence("_from", "_to")).alias("date")).select(
+        *keys, "date", F.when(filled, F.lit(0).cast("bigint")).otherwise(F.col("_value")).alias(value), filled.alias("filled"))
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -143,8 +143,9 @@ def shared_order_lines(orders: DataFrame, lineitem: DataFrame, customer: DataFra
         store = F.col("c_nationkey").cast("int")
     else:
         raise ValueError(f"unknown mapping {mapping!r}")
-    joined = (li.join(od, li.l_orderkey == od.o_orderkey, "inner")
-              .join(cu, F.col("o_custkey") == F.col("c_custkey"), "inner")
+    # Orders meet their customers first, so the lines are shuffled once less.
+    placed = od.join(cu, F.col("o_custkey") == F.col("c_custkey"), "inner")
+    joined = (li.join(placed, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
               .join(pa, F.col("l_partkey") == F.col("p_partkey"), "inner"))
     return (joined.select("date", store.alias("store"), "item", F.col("l_quantity").alias("quantity"))
             .where(F.col("store").isNotNull() & F.col("item").isNotNull()))

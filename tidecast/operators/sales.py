@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidecast.functions.dates import date_of
+from tidecast.functions.dates import date_of, midnight_utc
 from tidecast.session import compute_partitions
 
 KEYS = ("store", "item")
@@ -51,6 +52,19 @@ def history_window(sales: DataFrame, end_date: Column | str | None = None, days:
     return sales.where(F.col("date").between(F.date_sub(end, days), end))
 
 
+def recent_sales(raw_sales: DataFrame, end_date: Column | str | None = None, days: int = HISTORY_DAYS) -> DataFrame:
+    """:func:`history_window` of raw rows, conformed.
+
+    The window is also stated as bounds of the raw time column, which reach the scan,
+    so files and row groups outside it are not read."""
+    end = latest_date(conform_sales(raw_sales)) if end_date is None else (
+        F.to_date(F.lit(end_date)) if isinstance(end_date, str) else end_date)
+    if isinstance(raw_sales.schema["date"].dataType, T.TimestampType):
+        raw_sales = raw_sales.where((F.col("date") >= midnight_utc(F.date_sub(end, days)))
+                                    & (F.col("date") < midnight_utc(F.date_add(end, 1))))
+    return history_window(conform_sales(raw_sales), end, days)
+
+
 def usable(sales: DataFrame, keys=KEYS) -> DataFrame:
     """Rows a model can use: series keys, sales (and the date) all present."""
     cond = F.col("sales").isNotNull() & F.col("date").isNotNull()
@@ -72,14 +86,6 @@ def quarantine_sales_rows(sales: DataFrame) -> DataFrame:
             .select("date", "store", "item", "sales", "reason"))
 
 
-def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows for fitting, quarantined rows with their reason)."""
-    marked = sales.withColumn("reason", quarantine_reason())
-    valid = marked.where(F.col("reason").isNull()).drop("reason")
-    bad = marked.where(F.col("reason").isNotNull()).select("date", "store", "item", "sales", "reason")
-    return valid, bad
-
-
 def dedupe_series(sales: DataFrame) -> DataFrame:
     """One reading per (store, item, date): the smallest non-null sales, and how
     many readings the key had.  Readings are never added together."""

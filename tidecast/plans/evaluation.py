@@ -50,12 +50,16 @@ def holdout_forecasts(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_row
 
 def forecast_backtest(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_rows: int = S.MIN_ROWS,
                       yearly: bool = True, weekly: bool = True, daily: bool = True) -> DataFrame:
-    """Per series: training and test row counts, MAE and MSE of the held-out days."""
+    """Per eligible series: training and test row counts, MAE and MSE of the held-out days.
+
+    A series without enough dates to fit a model, or whose fit failed, has null errors."""
+    dates = S.training_series(S.conform_sales(raw_sales), min_rows).groupBy("store", "item").agg(F.count(F.lit(1)).alias("n"))
     rows = holdout_forecasts(raw_sales, horizon, min_rows, yearly, weekly, daily)
     err = F.col("y") - F.col("yhat")
-    return rows.groupBy("store", "item").agg(
-        F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
-        F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"))
+    errors = rows.groupBy("store", "item").agg(F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"))
+    n_test = F.least(F.col("n"), F.lit(horizon)).cast("bigint")
+    return dates.join(errors, ["store", "item"], "left").select(
+        "store", "item", (F.col("n") - n_test).alias("n_train"), n_test.alias("n_test"), "mae", "mse")
 
 
 def interval_coverage_backtest(raw_sales: DataFrame, horizon: int = HOLDOUT_DAYS, min_rows: int = S.MIN_ROWS,

@@ -51,7 +51,7 @@ def train_models(raw_sales: DataFrame, model_path: str, run_id: str | None = Non
     """Run the training job end to end; see the module docstring."""
     spark = raw_sales.sparkSession
     run_id = run_id or new_run_id()
-    window = S.history_window(S.conform_sales(raw_sales), end_date)
+    window = S.recent_sales(raw_sales, end_date)
     rows = store.write_sales(S.with_processing_time(window, processing_time), database)
     table = spark.table(store.qualified(store.SALES_TABLE_NAME, database))
     sales = table.select("date", "store", "item", "sales")
@@ -85,7 +85,7 @@ def resume_model_fit(raw_sales: DataFrame, model_path: str, run_id: str, min_row
     spark = raw_sales.sparkSession
     run_models = store.load_models(spark, model_path, run_id)
     end = run_window_end(run_models)
-    window = S.history_window(S.conform_sales(raw_sales), end)
+    window = S.recent_sales(raw_sales, end)
     series = S.training_series(window, min_rows)
     missing = series.join(run_models.select("store", "item").distinct(), ["store", "item"], "left_anti")
     fitted = fit_models(missing, yearly, weekly, daily)
