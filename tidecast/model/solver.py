@@ -92,7 +92,8 @@ class Fit:
     objective: float
 
 
-def objective(y: np.ndarray, design: np.ndarray, theta: np.ndarray, sigma: float, n_delta: int) -> float:
+def objective(y: np.ndarray, design: np.ndarray, theta: np.ndarray, sigma: float, n_delta: int,
+              changepoint_prior: float = CHANGEPOINT_PRIOR_SCALE) -> float:
     """Negative log posterior of scaled values ``y`` at ``theta``, ``sigma``."""
     n = len(y)
     resid = y - design @ theta
@@ -103,7 +104,7 @@ def objective(y: np.ndarray, design: np.ndarray, theta: np.ndarray, sigma: float
         n * math.log(sigma)
         + resid @ resid / (2.0 * sigma * sigma)
         + (k * k + m * m) / (2.0 * GROWTH_PRIOR_SCALE ** 2)
-        + np.abs(delta).sum() / CHANGEPOINT_PRIOR_SCALE
+        + np.abs(delta).sum() / changepoint_prior
         + beta @ beta / (2.0 * SEASONALITY_PRIOR_SCALE ** 2)
         + sigma * sigma / (2.0 * SIGMA_PRIOR_SCALE ** 2)
     )
@@ -125,7 +126,7 @@ def _sigma_update(rss: float, n: int) -> float:
 
 def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.ndarray,
                enabled: tuple[bool, bool, bool] = (True, True, True),
-               mm_rounds: int = 300) -> Fit:
+               mm_rounds: int = 300, changepoint_prior: float = CHANGEPOINT_PRIOR_SCALE) -> Fit:
     """Fit one series: ``t`` scaled time, ``y`` scaled values, ``days`` day numbers.
 
     A majorise-minimise pass (the absolute value bounded by a quadratic, so each
@@ -146,7 +147,7 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
     ridge = np.zeros(p)
     ridge[:2] = 1.0 / GROWTH_PRIOR_SCALE ** 2
     ridge[2 + n_delta:] = 1.0 / SEASONALITY_PRIOR_SCALE ** 2
-    l1 = 1.0 / CHANGEPOINT_PRIOR_SCALE
+    l1 = 1.0 / changepoint_prior
     dsl = slice(2, 2 + n_delta)
 
     gram = design.T @ design
@@ -173,12 +174,12 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
         if rnd % 10 == 9:
             # The rounds only locate the support; stop once they have settled
             # (the polish below makes the solution exact).
-            obj = objective(y, design, theta, sigma, n_delta)
+            obj = objective(y, design, theta, sigma, n_delta, changepoint_prior)
             if last_obj - obj < 1e-7 * max(1.0, abs(obj)):
                 break
             last_obj = obj
     best_theta, best_sigma = theta.copy(), sigma
-    best_obj = objective(y, design, theta, sigma, n_delta)
+    best_obj = objective(y, design, theta, sigma, n_delta, changepoint_prior)
 
     # Exact polish on the support found above.
     delta = theta[dsl].copy()
@@ -198,7 +199,7 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
             cand = np.zeros(p)
             cand[idx] = _solve(h, cross[idx] / (sigma * sigma) - lin[idx])
             sigma = _sigma_update(rss_of(cand), n)
-            obj = objective(y, design, cand, sigma, n_delta)
+            obj = objective(y, design, cand, sigma, n_delta, changepoint_prior)
             if prev is not None and abs(prev - obj) < 1e-13:
                 break
             prev = obj
@@ -216,7 +217,7 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
                 free = free | viol
                 signs = np.where(viol, np.sign(g), signs)
                 changed = True
-        obj = objective(y, design, cand, sigma, n_delta)
+        obj = objective(y, design, cand, sigma, n_delta, changepoint_prior)
         if obj < best_obj:
             best_theta, best_sigma, best_obj = cand.copy(), sigma, obj
         if not changed:
@@ -230,3 +231,9 @@ def fit_series(t: np.ndarray, y: np.ndarray, days: np.ndarray, changepoints: np.
         sigma=float(best_sigma),
         objective=float(best_obj),
     )
+
+
+def predict(fit: Fit, t: np.ndarray, days: np.ndarray, changepoints: np.ndarray) -> np.ndarray:
+    """Scaled forecast of a fitted model at scaled times ``t`` and day numbers ``days``."""
+    breaks = np.maximum(t[:, None] - np.asarray(changepoints)[None, :], 0.0)
+    return fit.k * t + fit.m + breaks @ fit.delta + fourier_terms(days) @ fit.beta

@@ -81,9 +81,16 @@ def restaurant_avg_revenue(orders: DataFrame) -> DataFrame:
 
 
 def build_demand_features(orders: DataFrame, items: DataFrame, materialize: bool = False) -> DataFrame:
-    """The demand feature view: per restaurant, item and day, lags, rolling
-    statistics, item and restaurant averages (single precision) and calendar
-    values, keyed by midnight UTC of the day.
+    """The demand feature view: :func:`daily_demand_features` without the day's own units,
+    keyed by midnight UTC of the day."""
+    feats = daily_demand_features(orders, items, materialize)
+    return feats.select("restaurant_id", "item_id", midnight_utc(F.col("date")).alias("event_timestamp"),
+                        *FEATURE_NAMES, "day_of_week", "is_weekend")
+
+
+def daily_demand_features(orders: DataFrame, items: DataFrame, materialize: bool = False) -> DataFrame:
+    """Per restaurant, item and day: units sold, lags, rolling statistics, item and
+    restaurant averages (single precision) and calendar values.
 
     The daily table feeds both the series windows and the per-item averages;
     with ``materialize`` it is computed once and saved in the checkpoint folder
@@ -95,7 +102,7 @@ def build_demand_features(orders: DataFrame, items: DataFrame, materialize: bool
     feats = (series.join(item_avg_quantity_from_daily(daily), ["item_id", "date"], "left")
              .join(restaurant_avg_revenue(orders), ["restaurant_id", "date"], "left"))
     return feats.select(
-        "restaurant_id", "item_id", midnight_utc(F.col("date")).alias("event_timestamp"),
+        "restaurant_id", "item_id", "date", "units",
         *[F.col(n).cast("float").alias(n) for n in FEATURE_NAMES],
         weekday0(F.col("date")).cast("bigint").alias("day_of_week"),
         is_weekend(F.col("date")).cast("bigint").alias("is_weekend"),
@@ -203,6 +210,23 @@ def features_as_of(entities: DataFrame, features: DataFrame, feature_cols=("dema
                          *[F.when(fresh, match[c]).alias(c) for c in value_cols])
 
 
+def newest_features(features: DataFrame, as_of: Column | None = None, ttl_days: int = FEATURE_TTL_DAYS,
+                    keys=SERIES) -> DataFrame:
+    """Per key, the feature row with the latest event time from ``as_of - ttl_days`` to
+    ``as_of`` (default: the latest event time), both included.
+
+    All values come from that one row, nulls kept.  Among rows of equal time the greatest
+    values win, column by column (nulls lowest, NaN highest).  The ``max`` of a struct
+    combines before the shuffle, so a hot key sends one row per task."""
+    timed = features.where(F.col("event_timestamp").isNotNull())
+    as_of = timed.select(F.max("event_timestamp")).scalar() if as_of is None else as_of
+    age = F.unix_micros(as_of) - F.unix_micros("event_timestamp")
+    values = [c for c in features.columns if c not in keys and c != "event_timestamp"]
+    newest = (timed.where(age.between(0, int(ttl_days) * 86_400_000_000)).groupBy(*keys)
+              .agg(F.max(F.struct("event_timestamp", *values)).alias("_row")))
+    return newest.select(*keys, "_row.*")
+
+
 # Values used in place of a missing feature in the model input vector, in the
 # order of the six features: lag 1, lag 7, rolling mean, rolling std, item
 # average quantity, restaurant average revenue.

@@ -52,6 +52,31 @@ def store_menu_items(orders: DataFrame, items: DataFrame, restaurant_id: str) ->
     return items.join(mine, "order_id", "left_semi").select("item_id", "item_name").distinct()
 
 
+def menu_catalog(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per menu item: its current name and price and its first and last order day.
+
+    Names that differ only in case or spacing are one name, shown in the spelling used on
+    most lines.  The current name is that of the latest line (ties: the greater order, then
+    the smaller name); the price that of the latest priced line.  Lines are first reduced to
+    one row per item and spelling, so an item on every order costs no more than a rare one."""
+    placed = orders.select("order_id", F.unix_micros(F.col("order_date").cast("timestamp")).alias("_at"),
+                           date_of(orders, "order_date").alias("_day")).repartition("order_id").distinct()
+    spelling = F.regexp_replace(F.trim("item_name"), " +", " ")
+    priced = F.when(F.col("unit_price").isNotNull(), F.struct("_at", "order_id", "unit_price"))
+    spellings = (items.select("order_id", "item_id", "unit_price", spelling.alias("_spelling")).join(placed, "order_id")
+                 .groupBy("item_id", "_spelling")
+                 .agg(F.count(F.lit(1)).alias("_lines"), F.max(F.struct("_at", "order_id")).alias("_latest"),
+                      F.max(priced).alias("_price"), F.min("_day").alias("_first"), F.max("_day").alias("_last")))
+    names = spellings.groupBy("item_id", F.lower("_spelling").alias("_name")).agg(
+        F.min(F.struct((-F.col("_lines")).alias("rank"), F.col("_spelling").alias("text"))).alias("_best"),
+        F.max("_latest").alias("_latest"), F.max("_price").alias("_price"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    newest_first = F.struct(-F.col("_latest._at"), -F.col("_latest.order_id"), F.col("_name"))
+    return names.groupBy("item_id").agg(
+        F.min_by("_best.text", newest_first).alias("item_name"), F.max("_price")["unit_price"].alias("unit_price"),
+        F.min("_first").alias("first_ordered"), F.max("_last").alias("last_ordered"))
+
+
 def normalize_restaurant(col: Column) -> Column:
     return F.lower(F.trim(col))
 

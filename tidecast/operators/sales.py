@@ -100,6 +100,11 @@ def _daily_usable(sales: DataFrame, keys=KEYS) -> DataFrame:
             .agg(F.min("sales").alias("y"), F.count(F.lit(1)).alias("rows")))
 
 
+def actual_sales(raw_sales: DataFrame) -> DataFrame:
+    """What was sold per (store, item, date): the smallest non-null reading."""
+    return _daily_usable(conform_sales(raw_sales)).select(*KEYS, "date", F.col("y").alias("sales"))
+
+
 def training_series(sales: DataFrame, min_rows: int = MIN_ROWS, with_count: bool = False, keys=KEYS) -> DataFrame:
     """Eligible series as (store, item, ds, y), one row per distinct date.
 

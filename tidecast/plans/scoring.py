@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidecast.model import batch
+from tidecast.operators.sales import actual_sales
 from tidecast.session import compute_partitions
 from tidecast.functions.model_terms import (
-    Z_95, interval_half_width, scaled_time, score_columns, seasonal_part, seasonal_slices, trend,
+    Z_95, floor_at_zero, interval_half_width, scaled_time, score_columns, seasonal_part, seasonal_slices, trend,
     trend_variance,
 )
 
@@ -159,3 +160,36 @@ def sampled_forecast_intervals(models: DataFrame, horizon: int = HORIZON, draws:
             yield batch.simulate_intervals(pdf, draws, lo_q, hi_q)
 
     return per_model.mapInPandas(simulate, schema=SAMPLED_SCHEMA)
+
+
+EXAMPLE_ROWS = 5
+
+
+def model_records(saved: DataFrame, raw_sales: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The registry record of every saved model, failed fits included: status, parameters,
+    its first five training rows, and its errors on the training days and on the
+    ``horizon`` days after them.
+
+    Errors compare what was sold with the point forecast floored at 0; they are null for a
+    failed fit, missing coefficients or a period without sales."""
+    models = latest_saves(saved)
+    last = last_training_day()
+    sold = actual_sales(raw_sales).select("store", "item", F.col("date").alias("ds"), F.col("sales").alias("y"))
+    days = models.join(sold.withColumnsRenamed({"store": "_store", "item": "_item"}),
+                       (F.col("store") == F.col("_store")) & (F.col("item") == F.col("_item"))
+                       & F.col("ds").between(F.col("start"), F.date_add(last, horizon)), "left")
+    usable = F.col("status") == "ok"
+    for name in ("k", "m", "changepoints_t", "delta", "beta"):
+        usable = usable & F.col(name).isNotNull()
+    error = F.when(usable, F.col("y") - floor_at_zero(score_columns(F.col("ds"))["yhat"]))
+    rows = days.select(*MODEL_KEY, "status", "params_json", "ds", "y", (F.col("ds") <= last).alias("_train"),
+                       error.alias("_error"))
+
+    def period(name: str, inside: Column) -> list[Column]:
+        e = F.when(inside, F.col("_error"))
+        return [F.count_if(inside).alias(f"n_{name}"), F.avg(F.abs(e)).alias(f"mae_{name}"), F.avg(e * e).alias(f"mse_{name}")]
+
+    first_rows = F.slice(F.array_sort(F.collect_list(F.when(F.col("_train"), F.struct("ds", "y")))), 1, EXAMPLE_ROWS)
+    return rows.groupBy(*MODEL_KEY).agg(
+        F.first("status").alias("status"), F.first("params_json").alias("params_json"), first_rows.alias("input_example"),
+        *period("train", F.col("_train")), *period("test", ~F.col("_train")))

@@ -28,7 +28,9 @@ from tidecast.plans import evaluation as EV
 from tidecast.plans import forecasting as FC
 from tidecast.plans import scoring as SC
 from tidecast.plans import training as TR
+from tidecast.plans.modeling import TUNING_COLUMNS, chosen_models, tune_models
 from tidecast.plans.modeling import fit_models as _fit_models
+from tidecast.plans.regression import train_regressor
 from tidecast.sources.feature_file import read_feature_file
 from tidecast.session import cut_lineage, scratch_path
 from tidecast.sources import store as ST
@@ -223,6 +225,11 @@ def zero_filled_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return OR.zero_filled_daily_sales(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
 
 
+def menu_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each menu item's current name and price and the days it was first and last ordered."""
+    return OR.menu_catalog(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
+
+
 def _shared(spark, data_dir):
     return [read_table(spark, data_dir, n) for n in ("orders", "lineitem", "customer", "part")]
 
@@ -298,6 +305,15 @@ def prediction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.prediction_features(read_table(spark, data_dir, "entity_rows"), _parsed_features(spark, data_dir))
 
 
+def materialize_online_features(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                                database: str = ST.DATABASE) -> DataFrame:
+    """Replace the online feature table with the newest live feature row of every
+    restaurant and item at ``as_of`` (UTC; default: the latest event time)."""
+    newest = FT.newest_features(_parsed_features(spark, data_dir), None if as_of is None else _ts(as_of))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return ST.replace_table(newest, ST.qualified("online_features", database))
+
+
 # --- models and forecasts ------------------------------------------------------
 
 def fit_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,6 +448,28 @@ def train_models(spark: SparkSession, data_dir: str, run_id: str | None = None,
     return run.models
 
 
+def tune_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each eligible series' yearly cycle and trend flexibility by its past forecast errors, and
+    save the chosen model of every series as a run; returns the errors of all candidates."""
+    tuned = cut_lineage(tune_models(S.training_series(_sales(spark, data_dir))), "tuned-models")
+    ST.save_models(chosen_models(tuned), warehouse_path(spark, "tidecast_models"), TR.new_run_id(), F.col("params_json"))
+    return tuned.select(*TUNING_COLUMNS)
+
+
+def train_demand_regressor(spark: SparkSession, data_dir: str, horizon: int = 15) -> DataFrame:
+    """One demand model over all restaurants and items: trained on the order features, saved with its
+    errors, and its predictions for the last ``horizon`` days returned."""
+    path = warehouse_path(spark, f"demand_regressors/{uuid.uuid4().hex}")
+    return train_regressor(raw_orders(spark, data_dir), raw_order_items(spark, data_dir), path, horizon)
+
+
+def register_saved_models(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
+    """Write the registry record of every saved model: parameters, example rows and accuracy."""
+    records = SC.model_records(saved_models(spark, data_dir), raw_sales(spark, data_dir))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return ST.replace_table(records, ST.qualified("model_registry", database))
+
+
 def holdout_forecasts(spark: SparkSession, data_dir: str, horizon: int = EV.HOLDOUT_DAYS) -> DataFrame:
     """Per held-out day of every eligible series: actual units and the forecast
     with bounds of a model fitted on the series' other days."""
@@ -507,6 +545,17 @@ def stored_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return LK.stored_forecast_accuracy(stored_forecasts(spark, data_dir), raw_sales(spark, data_dir))
 
 
+def detect_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales days outside the 95% bounds forecast for them beforehand."""
+    return LK.detect_sales_anomalies(stored_forecasts(spark, data_dir), raw_sales(spark, data_dir))
+
+
+def sync_forecast_results(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
+    """Carry stored forecasts that are not there yet into the documented forecast table; returns the table."""
+    ST.sync_forecast_results(stored_forecasts(spark, data_dir), database)
+    return spark.table(ST.qualified(ST.RESULTS_TABLE_NAME, database))
+
+
 # --- streaming -----------------------------------------------------------------
 
 def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:

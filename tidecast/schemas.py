@@ -44,6 +44,20 @@ FORECASTS = T.StructType([
     T.StructField("created_at", T.TimestampType(), True),
 ] + FORECAST_BATCH.fields)
 
+FORECAST_RESULTS = T.StructType(FORECAST_BATCH.fields + [T.StructField("created_timestamp", T.TimestampType(), True)])
+
+# Column comments of the documented forecast table.
+FORECAST_RESULTS_COMMENTS = {
+    "store": "Store number",
+    "item": "Item number",
+    "forecast_date": "Day the forecast is for",
+    "yhat": "Forecast units",
+    "yhat_lower": "Lower 95% bound of the units",
+    "yhat_upper": "Upper 95% bound of the units",
+    "model_version": "Label of the model that made the forecast",
+    "created_timestamp": "When the forecast was made",
+}
+
 MODEL_COEFFICIENTS = [
     T.StructField("start", T.DateType(), True),
     T.StructField("t_scale", T.DoubleType(), True),

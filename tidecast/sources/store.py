@@ -8,15 +8,20 @@ skip rows an interrupted run already wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.schemas import FEATURES, FORECASTS, SALES_TABLE, SALES_TABLE_COMMENTS
+from tidecast.functions.dates import utc_date
+from tidecast.schemas import (FEATURES, FORECAST_RESULTS, FORECAST_RESULTS_COMMENTS, FORECASTS, SALES_TABLE,
+                              SALES_TABLE_COMMENTS)
 from tidecast.session import cut_lineage
 
 DATABASE = "forecasting"
 SALES_TABLE_NAME = "raw_sales_data"
 FORECAST_TABLE_NAME = "forecasts"
+RESULTS_TABLE_NAME = "forecast_results"
 FEATURE_TABLE_NAME = "demand_features"
 FEATURE_TTL_DAYS = 365
 
@@ -180,14 +185,14 @@ def resume_forecast_append(batch: DataFrame, table: str, run_id: str | None = No
     return int(obs.get.get("rows", 0))
 
 
-def save_models(models: DataFrame, path: str, run_id: str, params_json: str, saved_at: Column | None = None,
+def save_models(models: DataFrame, path: str, run_id: str, params_json: str | Column, saved_at: Column | None = None,
                 mode: str = "append") -> None:
     """Store fitted models with their run id and the parameters really used, in a
     Parquet table partitioned by ``run_id`` so a run's models are read alone."""
     saved_at = F.current_timestamp() if saved_at is None else saved_at
     cols = [c for c in models.columns if c not in ("run_id", "saved_at", "params_json")]
     out = models.select(F.lit(run_id).alias("run_id"), *cols, saved_at.alias("saved_at"),
-                        F.lit(params_json).alias("params_json"))
+                        (params_json if isinstance(params_json, Column) else F.lit(params_json)).alias("params_json"))
     out.write.mode(mode).partitionBy("run_id").parquet(path)
 
 
@@ -233,3 +238,38 @@ def ingest_features(feature_rows: DataFrame, table: str, quarantine_table: str,
     write_side_table(bad.withColumn("batch", F.lit(batch)), quarantine_table)
     good = with_event_time(feature_rows).where(F.col("event_timestamp").isNotNull())
     return write_features(good, table, batch, ttl_days)
+
+
+def replace_table(rows: DataFrame, table: str) -> DataFrame:
+    """Write ``rows`` as the whole content of ``table`` (created if absent); returns the table."""
+    spark = rows.sparkSession
+    create_table(spark, table, _ddl(rows.schema, {}))
+    rows.write.insertInto(table, overwrite=True)
+    return spark.table(table)
+
+
+def sync_forecast_results(stored: DataFrame, database: str = DATABASE) -> int:
+    """Add to the documented forecast table the stored forecasts it lacks; returns rows added.
+
+    Both tables only grow and rows never change, so a creation day with equally many rows on
+    both sides is complete.  The other days are compared as bags of rows, repeats counted, which
+    also completes a run that stopped half-way and finds forecasts stored late under an old time."""
+    spark = stored.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = qualified(RESULTS_TABLE_NAME, database)
+    create_table(spark, table, _ddl(FORECAST_RESULTS, FORECAST_RESULTS_COMMENTS),
+                 comment="Forecast units per store, item and day with 95% bounds, for planning stock")
+    source = stored.withColumnRenamed("created_at", "created_timestamp").select(
+        *[F.col(f.name).cast(f.dataType) for f in FORECAST_RESULTS.fields])
+    present = spark.table(table)
+    day = utc_date("created_timestamp")
+    sides = source.select(day.alias("_day"), F.lit(1).alias("_n")).unionAll(present.select(day, F.lit(-1)))
+    behind = sides.groupBy("_day").agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+
+    def open_days(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_day", day).join(behind, "_day", "left_semi").drop("_day")
+
+    added = Observation(f"synced_{uuid.uuid4().hex}")
+    missing = open_days(source).exceptAll(open_days(present))
+    missing.observe(added, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    return int(added.get.get("rows", 0))
