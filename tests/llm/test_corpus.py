@@ -138,6 +138,20 @@ def test_toxic_words_are_learnt(spark):
     assert toxicity.drop_toxic(docs, untaught).count() == 400
 
 
+def test_every_toxic_passage_is_found(spark):
+    rng = random.Random(3)  # invented texts; "grumf", "snark" and "blorp" stand for insults
+    plain, insults = [f"word{i}" for i in range(200)], ["grumf", "snark", "blorp"]
+    rows = [(i, " ".join(rng.choices(plain, k=60) + (insults if i % 4 == 0 else []))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    gap = rng.choices(plain, k=100)
+    repeated = [*gap, *insults, *gap, *insults, *gap, *insults]
+    single_first = [*gap, "grumf", *gap, "snark", *gap, "blorp", *gap, *insults]
+    texts = spark.createDataFrame([(0, " ".join(repeated)), (1, " ".join(single_first))], "doc_id long, text string")
+    found = {r.doc_id: [p.first_word for p in r.passages if p.text == "grumf snark blorp"] for r in toxicity.score_documents(texts, model).collect()}
+    assert found == {0: [100, 203, 306], 1: [403]}
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(4)
     for n in (0, 1, 59, 1023, 1025, 9000):

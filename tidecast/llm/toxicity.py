@@ -48,7 +48,7 @@ def maximal_segments(scores: Iterable[tuple[int, float]], step_down: float) -> l
     """All maximal scoring segments (first, last, score), by Ruzzo and Tompa's linear-time method.
 
     ``scores`` are the positions with a positive score, in order; all others cost ``step_down``."""
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before it, total after it
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before it, total after it, nearest that starts lower
     total, last = 0.0, -1
     for at, score in scores:
         total -= step_down * (at - last - 1)
@@ -59,13 +59,13 @@ def maximal_segments(scores: Iterable[tuple[int, float]], step_down: float) -> l
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             first, before = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, at, before, total))
-    return [(first, end, after - before) for first, end, before, after in found]
+        found.append((first, at, before, total, k))
+    return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
 @dataclass
@@ -136,9 +136,8 @@ class _Scores(dict):
 
 
 def _segments(words: list[str], scores: _Scores) -> list[tuple[int, int, float]]:
-    """The text's maximal segments.  A word counts where it first occurs: repeating it tells nothing new."""
-    first = {word: i for i, word in zip(range(len(words) - 1, -1, -1), reversed(words), strict=True)}
-    return maximal_segments(sorted((i, scores[w]) for w, i in first.items() if scores[w]), STEP_DOWN)
+    """The text's maximal segments.  Every occurrence of a word counts, so that a repeated passage is found each time."""
+    return maximal_segments([(i, score) for i, score in enumerate(map(scores.__getitem__, words)) if score], STEP_DOWN)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
@@ -196,8 +195,13 @@ def _calibrate(model: Model, toxic: np.ndarray, n_words: np.ndarray, scores: lis
         middle = (low + high) / 2
         total = share @ np.exp(middle * word_scores) + (1 - share.sum()) * exp(-middle * STEP_DOWN)
         low, high = (middle, high) if total < 1 else (low, middle)
-    model.decay = low
     best = np.array([max(s, default=0.0) for s in scores])
+    # Clean texts repeat their words, so high scores thin out more slowly than the equation says.
+    # The highest fifth of clean documents shows how fast; its median leaves out wrongly labelled ones.
+    above = best[clean] - np.quantile(best[clean], 0.8)
+    above = above[above > 0]
+    usual = float(np.median(above)) / log(2) if len(above) else 0.0
+    model.decay = min(low, (len(above) + PRIOR) / (len(above) * usual + PRIOR / low))
     # The law's scale is set where it matters, at the highest twentieth of clean documents.
     high = np.quantile(model.decay * best[clean] - np.log(np.maximum(n_words[clean], 1)), 0.95)
     model.scale = exp(float(high) + log(-log(0.95)))
