@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -199,6 +200,49 @@ def test_licences_are_found_wrapped_and_on_a_line(spark):
     assert all(re.search(licenses.HINT, sentence) for sentence in s.values())
 
 
+PUBLISHED_HEADERS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+}
+PUBLISHED_HEADERS["BSD-2-Clause"] = PUBLISHED_HEADERS["BSD-3-Clause"].rpartition("\n\n")[0]
+
+
+def test_every_rule_is_found_wrapped(spark):
+    s = licenses.SENTENCES
+    assert all(len(re.split(licenses._SENTENCE_END, f"{sentence}.")) == 1 for sentence in s.values())
+    # Published headers, and each rule's own sentences.
+    cases = [*PUBLISHED_HEADERS.items(), *((name, "\n\n".join(f"{s[i]}.".capitalize() for i in ids)) for name, ids in licenses.RULES)]
+    assert {name for name, _ in licenses.RULES} == set(PUBLISHED_HEADERS) | {"GPL-3.0-only"}
+    rows = []
+    for name, text in cases:
+        for width in (30, 47, 70):
+            for mark in ("", "# ", " * ", ";; "):
+                lines = [line for part in f"Copyright 2001 X\n\n{text}".split("\n\n") for line in [*textwrap.wrap(part, width, break_on_hyphens=False), ""]]
+                rows.append((len(rows), name, "\n".join(mark + line for line in lines)))
+    docs = spark.createDataFrame(rows, "doc_id long, name string, text string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()}
+    assert [(name, text, found[i]) for i, name, text in rows if found[i] != [name]] == []
+
+
 def test_empty_tables_give_empty_results(docs, definition, tmp_path):
     none = docs.limit(0)
     for result in (quality.keep_good(none), syncmers.compare_neighbours(none, 3), simhash.keep_one(none), lines.drop_shared_lines(none),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.columns import let, whole_text
 
 #: Sentences of licences and licence notices, as published, in normal form: lower case, single spaces, no end mark.
+#: They are cut where texts are, so none has a sentence end inside.
 SENTENCES = {
     "mit-notice": "released under the mit license",
     "mit-notice-2": "licensed under the mit license",
@@ -27,10 +28,11 @@ SENTENCES = {
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-2-notice": "licensed under the apache license, version 2.0",
     "apache-2-header": "licensed under the apache license, version 2.0 (the \"license\")",
+    "apache-2-header-use": "licensed under the apache license, version 2.0 (the \"license\"); you may not use this file except in compliance with the license",
     "apache-2-use": "you may not use this file except in compliance with the license",
     "gpl-3-notice": "this work is licensed under the gnu general public license, version 3",
     "gpl-2-later": "this program is free software; you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation; either version 2 of the license, or (at your option) any later version",
-    "gpl-3-later": "this program is free software: you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation, either version 3 of the license, or (at your option) any later version",
+    "gpl-3-later": "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation, either version 3 of the license, or (at your option) any later version",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license, v. 2.0",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "cc-by-nc-4-notice": "licensed under cc by-nc 4.0",
@@ -46,6 +48,7 @@ RULES = [
     ("MIT", ["mit-grant", "mit-condition"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("Apache-2.0", ["apache-2-header-use"]),
     ("Apache-2.0", ["apache-2-header", "apache-2-use"]),
     ("Apache-2.0", ["apache-2-header"]),
     ("Apache-2.0", ["apache-2-notice"]),
@@ -64,13 +67,14 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
 ]
-HINT = "(?i)licen[cs]|permi(ssion|tted)|redistribut|copyright|free and unencumbered|warrant"  # each known sentence has one of these
-_SENTENCE_END = r"(?<=[.:!?])\s+|\n\s*\n"
+HINT = "(?i)licen[cs]|permi(ssion|tted)|redistribut|copyright|unencumbered|warrant"  # each known sentence has one of these
+#: White space after an end mark, but not within "v. 2.0", or a line with nothing but comment marks.
+_SENTENCE_END = r"(?<=[.:!?])(?!(?<=\b[vV]\.)[\s*#/;|]+[0-9])\s+|\n[\s*#/;|]*\n"
 
 
 def normal_form(sentence: Column) -> Column:
     """Lower case, without comment marks, list numbers or end marks, and with single spaces and plain quotes."""
-    plain = F.lower(F.regexp_replace(sentence, r"[\s*#/;|]*\n[\s*#/;|]*|\s+", " "))
+    plain = F.lower(F.regexp_replace(sentence, r"[\s*#/|]*\n[\s*#/;|]*|\s+", " "))
     plain = F.regexp_replace(F.regexp_replace(plain, "[“”`']+", '"'), r"^[\s*#/;|-]*(\(?[0-9a-z][.)]\s+)?|[\s.:;!*/]+$", "")
     return F.regexp_replace(plain, "neither the name of .* nor the names of", "neither the name of the copyright holder nor the names of")
 
