@@ -243,6 +243,13 @@ def test_every_rule_is_found_wrapped(spark):
     assert [(name, text, found[i]) for i, name, text in rows if found[i] != [name]] == []
 
 
+def test_reserved_rights_count_only_without_a_licence(spark):
+    texts = ["Some words.\nAll rights reserved.", "no end mark\nAll rights reserved", "# Copyright 2001 X, all rights\n# reserved.",
+             f"Copyright 2001 X\nAll rights reserved.\n\n{PUBLISHED_HEADERS['BSD-2-Clause']}", "A table is reserved."]
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [["Proprietary"], ["Proprietary"], ["Proprietary"], ["BSD-2-Clause"], []]
+
+
 def test_empty_tables_give_empty_results(docs, definition, tmp_path):
     none = docs.limit(0)
     for result in (quality.keep_good(none), syncmers.compare_neighbours(none, 3), simhash.keep_one(none), lines.drop_shared_lines(none),

@@ -41,6 +41,7 @@ SENTENCES = {
     "cc-by-4": "this work is licensed under a creative commons attribution 4.0 international license",
     "cc-by-nc-4": "this work is licensed under a creative commons attribution-noncommercial 4.0 international license",
     "cc-by-sa-4": "this work is licensed under a creative commons attribution-sharealike 4.0 international license",
+    "rights-reserved": "all rights reserved",
 }
 #: Sequences of identifiers and the licence they stand for.  The first that matches takes its sentences.
 RULES = [
@@ -67,7 +68,9 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
 ]
-HINT = "(?i)licen[cs]|permi(ssion|tted)|redistribut|copyright|unencumbered|warrant"  # each known sentence has one of these
+#: A notice that keeps all rights.  It counts only without a licence: many licences stand below such a line.
+RESERVED = ("Proprietary", "rights-reserved")
+HINT = "(?i)licen[cs]|permi(ssion|tted)|redistribut|copyright|unencumbered|warrant|reserved"  # each known sentence has one of these
 #: White space after an end mark, but not within "v. 2.0", or a line with nothing but comment marks.
 _SENTENCE_END = r"(?<=[.:!?])(?!(?<=\b[vV]\.)[\s*#/;|]+[0-9])\s+|\n[\s*#/;|]*\n"
 
@@ -76,6 +79,7 @@ def normal_form(sentence: Column) -> Column:
     """Lower case, without comment marks, list numbers or end marks, and with single spaces and plain quotes."""
     plain = F.lower(F.regexp_replace(sentence, r"[\s*#/|]*\n[\s*#/;|]*|\s+", " "))
     plain = F.regexp_replace(F.regexp_replace(plain, "[“”`']+", '"'), r"^[\s*#/;|-]*(\(?[0-9a-z][.)]\s+)?|[\s.:;!*/]+$", "")
+    plain = F.regexp_replace(plain, r"^(copyright|\(c\)|©).*\ball rights reserved$", "all rights reserved")
     return F.regexp_replace(plain, "neither the name of .* nor the names of", "neither the name of the copyright holder nor the names of")
 
 
@@ -88,12 +92,13 @@ def _identifiers(text: Column, boundary: str) -> Column:
 
 def _matches(names: Column) -> Column:
     """Licences whose rules the identifiers fulfil; a sentence counts for one rule."""
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for name, ids in RULES])
+    name, notice = RESERVED
+    rules = F.array(*[F.struct(F.lit(rule).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for rule, ids in RULES])
     start = F.struct(F.concat(F.lit(""), F.array_join(F.transform(names, lambda n: F.concat(F.lit("<"), n, F.lit(">"))), "")).alias("left"),
                      F.array().cast("array<string>").alias("found"))
     return F.aggregate(rules, start, lambda state, rule: F.when(F.contains(state["left"], rule["ids"]), F.struct(
         F.replace(state["left"], rule["ids"], F.lit("|")).alias("left"), F.concat(state["found"], F.array(rule["name"])).alias("found"))).otherwise(state),
-        lambda state: state["found"])
+        lambda state: F.when((F.size(state["found"]) == 0) & F.contains(state["left"], F.lit(f"<{notice}>")), F.array(F.lit(name))).otherwise(state["found"]))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
