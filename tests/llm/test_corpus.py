@@ -191,6 +191,21 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert "<|user name=ann|>\nHi <\\|end|><|end|>" in bob.text and bob.n_turns == 4
 
 
+def test_every_part_of_a_long_dialogue_has_all_speakers_and_instructions(spark):
+    # An invented dialogue.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 1500, "cat", "Late"), (1, 1600, "system", "Be brief."),
+            (1, 2001, "ann", "Bye"), (2, 0, "dan", "Short")]
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    views = {(r.conv_id, r.part, r.speaker): r for r in got}
+    assert len(got) == len(views) and set(views) == {(1, part, who) for part in range(3) for who in ("ann", "bob", "cat")} | {(2, 0, "dan")}
+    kind, brief = "<|system|>\nBe kind.<|end|>\n", "<|system|>\nBe brief.<|end|>\n"
+    assert views[1, 0, "cat"].text == f"{kind}<|user name=ann|>\nHi<|end|>\n<|user name=bob|>\nHello<|end|>\n"
+    assert views[1, 1, "bob"].text == f"{kind}<|user name=cat|>\nLate<|end|>\n{brief}"
+    last = views[1, 2, "ann"]
+    assert last.text == f"{kind}{brief}<|assistant|>\nBye<|end|>\n" and last.n_turns == 1
+    assert [last.text[s.start:s.end] for s in last.learn_spans] == ["Bye<|end|>\n"]
+
+
 def test_licences_are_found_wrapped_and_on_a_line(spark):
     s = licenses.SENTENCES
     wrapped = "\n# ".join(f"{s['bsd-grant']}: 1. {s['bsd-source']}. 2. {s['bsd-binary']}.".capitalize().split(" ", 12))

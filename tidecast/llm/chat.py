@@ -16,6 +16,10 @@ END = "<|end|>\n"
 PART_TURNS = 1000  # turn numbers in one text; longer dialogues continue in further parts
 
 
+def _part(turn: Column) -> Column:
+    return F.coalesce(F.floor(turn / PART_TURNS), F.lit(0))
+
+
 def _message(turn: Column, assistant: Column) -> Column:
     """Header, words and end mark of one turn.  Marks written in the words themselves are defused."""
     header = F.when(turn["role"] == "system", F.lit("<|system|>\n")).when(turn["role"] == assistant, F.lit("<|assistant|>\n")).otherwise(
@@ -45,14 +49,24 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     participant; a dialogue with nothing else gives one row without speaker or spans.
     A missing role is named ``unknown``, a missing text is empty, and a row without a
     dialogue id is a dialogue of its own.  Dialogues over 1,000 turn numbers are cut
-    into parts, so that a row stays bounded."""
+    into parts, so that a row stays bounded.  Every participant of the dialogue has a
+    view of every part, also of those without own words, and each part begins with the
+    instructions of the parts before it, which ``n_turns`` leaves out."""
     own = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
     turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    dialogues = turns.groupBy("conv_id", own.alias("own"), F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part")).agg(
-        F.sort_array(F.collect_set(turn)).alias("turns"))
-    speakers = F.array_sort(F.array_remove(F.array_distinct(F.col("turns.role")), "system"))
-    views = dialogues.select("conv_id", "part", "turns", F.explode_outer(speakers).alias("speaker"))
+    spoken = turns.select("conv_id", own.alias("own"), _part(F.col("turn")).alias("part"), turn.alias("turn"))
+    # What the parts of a long dialogue must know of the others joins their turns as one more row each.
+    instruction = F.when(F.col("turn.role") == "system", F.col("turn"))
+    long = spoken.where("conv_id is not null").groupBy("conv_id").agg(
+        F.collect_set("part").alias("parts"), F.collect_set("turn.role").alias("roles"), F.sort_array(F.collect_set(instruction)).alias("instructions")
+    ).where(F.size("parts") > 1).select("conv_id", F.explode("parts").alias("part"), "roles", "instructions")
+    shared = long.select("conv_id", "part", "roles", F.filter("instructions", lambda t: _part(t["turn"]) < F.col("part")).alias("before"))
+    dialogues = spoken.unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "own", "part").agg(
+        F.sort_array(F.collect_set("turn")).alias("turns"), F.first("roles", True).alias("roles"), F.first("before", True).alias("before"))
+    speakers = F.array_sort(F.array_remove(F.array_distinct(F.coalesce("roles", "turns.role")), "system"))
+    views = dialogues.select("conv_id", "part", F.size("turns").cast("long").alias("n_turns"), F.when(
+        F.col("before").isNull(), F.col("turns")).otherwise(F.concat("before", "turns")).alias("turns"), F.explode_outer(speakers).alias("speaker"))
     rendered = let(F.transform("turns", lambda t: _message(t, F.col("speaker"))), lambda messages: F.struct(
         F.array_join(F.transform(messages, lambda m: F.concat(m["header"], m["body"])), "").alias("text"), _spans(messages).alias("spans")))
-    return views.select("conv_id", "part", "speaker", F.size("turns").cast("long").alias("n_turns"), rendered.alias("view")).select(
+    return views.select("conv_id", "part", "speaker", "n_turns", rendered.alias("view")).select(
         "conv_id", "part", "speaker", "n_turns", F.col("view.text").alias("text"), F.col("view.spans").alias("learn_spans"))
