@@ -153,6 +153,14 @@ def test_every_toxic_passage_is_found(spark):
     assert found == {0: [100, 203, 306], 1: [403]}
 
 
+def test_a_harmless_word_is_not_judged_by_its_beginning(spark):
+    # Invented texts; "grumfer" stands for an insult, "grumfish" for a harmless word.
+    rows = [(i, f"some words {'grumfer' if i % 4 == 0 else 'grumfish' if i % 4 == 1 and i < 120 else 'more'}", int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.drop("text"))
+    assert model.word_score("grumfer") > 0 and model.word_score("grumfest") > 0 > model.word_score("grumfish")
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(4)
     for n in (0, 1, 59, 1023, 1025, 9000):

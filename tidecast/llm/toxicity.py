@@ -20,7 +20,7 @@ from math import exp, lgamma, log, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.columns import whole_text
@@ -159,7 +159,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     counts = sample.mapInArrow(names, "toxic int, name string").groupBy("name").agg(
         F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")).where(
-        (F.col("clean") + F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") > 0) | (F.col("name") == ""))
+        (F.col("clean") + F.col("toxic") >= MIN_DOCUMENTS) | (F.col("name") == ""))
+    # Names of clean documents alone speak against a toxic beginning; without one they change no score.
+    start = F.substring("name", 1, STEMS[0])
+    start_toxic = F.max(F.when(F.col("name") == F.concat(start, F.lit("*")), F.col("toxic"))).over(Window.partitionBy(start))
+    counts = counts.withColumn("start_toxic", start_toxic).where(
+        (F.col("toxic") > 0) | (F.col("start_toxic") > 0) & (F.length("name") > STEMS[0]) | (F.col("name") == "")).drop("start_toxic")
     table = {name: (clean, toxic) for name, clean, toxic in counts.toArrow().to_pandas().itertuples(index=False)}
     model = Model(documents=table.pop("", (0, 0)), counts=table)
     if not all(model.documents):
