@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import bpe, chat, licenses, lines, packing, quality, simhash, syncmers, token_files, toxicity
+from tidecast.llm import alignment, bpe, chat, licenses, lines, packing, quality, simhash, syncmers, token_files, toxicity
 from tidecast.session import cut_lineage, put_package_on_worker_path, scratch_path
 from tidecast.sources.tables import read_table
 
@@ -102,3 +102,14 @@ def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     definition = tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode()
     return packing.pack_documents(_documents(spark, data_dir), definition).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are in the corpus."""
+    files = tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode(), tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    groups = F.col("groups")
+    aligned = cut_lineage(alignment.align_documents(_documents(spark, data_dir), *files).select(
+        "doc_id", "n_a", "n_b", F.when(groups == "", F.lit(0)).otherwise(F.size(F.split(groups, ";"))).cast("long").alias("n_groups"),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "aligned-tokens")
+    return alignment.rate_links(aligned, alignment.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -39,10 +39,13 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
 
 
 class BatchEncoder:
-    """Encodes Arrow arrays of texts; ``encode_piece`` gives the token ids of one piece."""
+    """Encodes Arrow arrays of texts; ``encode_piece`` gives the token ids of one piece.
 
-    def __init__(self, encode_piece: Callable[[str], list[int]]):
+    ``cuts`` finds the places in UTF-8 bytes where a text may be cut into pieces."""
+
+    def __init__(self, encode_piece: Callable[[str], list[int]], cuts: Callable[[np.ndarray], np.ndarray] = piece_starts):
         self._encode_piece = encode_piece
+        self._cuts = cuts
         self._known: dict[bytes, bytes] = {}
 
     def _ids(self, piece: bytes) -> bytes:
@@ -63,7 +66,7 @@ class BatchEncoder:
             return np.empty(0, dtype=np.uint32), np.zeros(len(texts) + 1, dtype=np.int64)
         data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[bounds[0]:bounds[-1]]
         bounds = bounds - bounds[0]
-        starts = np.sort(np.concatenate([piece_starts(data), bounds]))
+        starts = np.sort(np.concatenate([self._cuts(data), bounds]))
         starts = starts[np.diff(starts, prepend=-1) > 0]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
         distinct = list(map(self._ids, pieces.dictionary.to_numpy(zero_copy_only=False)))
