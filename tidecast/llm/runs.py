@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import alignment, bpe, chat, licenses, lines, packing, quality, simhash, syncmers, token_files, toxicity
+from tidecast.llm import alignment, bpe, chat, licenses, lines, packing, private_data, quality, simhash, syncmers, token_files, toxicity
 from tidecast.session import cut_lineage, put_package_on_worker_path, scratch_path
 from tidecast.sources.tables import read_table
 
@@ -113,3 +113,17 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "aligned-tokens")
     return alignment.rate_links(aligned, alignment.count_links(aligned)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much the rules find of each kind, and all spans with those that the network adds."""
+    docs = _documents(spark, data_dir)
+    found = private_data.find_private_data(docs, private_data.fit(docs))
+    by_rule = F.filter("spans", lambda s: s["by_rule"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter(by_rule, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS],
+        F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
