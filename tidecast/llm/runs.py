@@ -121,9 +121,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = private_data.find_private_data(docs, private_data.fit(docs))
     by_rule = F.filter("spans", lambda s: s["by_rule"])
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
-        "doc_id", *[F.size(F.filter(by_rule, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS],
-        F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+        "doc_id", *map(number, private_data.KINDS), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
