@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,9 @@ from pyspark.sql import functions as F
 from tidecast.llm.columns import whole_text
 from tidecast.llm.tokens import BatchEncoder, by_size, byte_letters, library_encoder
 
-MOST_WINDOWS = 500_000  # remembered windows in a worker
+BATCH_BYTES = 1_000_000  # text aligned at once; a longer document is aligned alone
+MOST_WINDOWS = 75_000  # remembered windows in a worker
+MOST_PIECES = 150_000  # remembered pieces of each tokenizer
 LINK = "<u8"  # a link is written as its A id times 2**32 plus its B id
 
 
@@ -61,19 +62,37 @@ def piece_encoder(model: bytes) -> tuple[BatchEncoder, list[bytes]]:
         ids = pieces.encode(word[1:])
         return ids if b"".join(tokens[i] for i in ids) == word.encode() else []
 
-    return BatchEncoder(encode, word_starts), tokens
+    return BatchEncoder(encode, word_starts, MOST_PIECES), tokens
 
 
-def group_tokens(a: list[int], b: list[int], a_tokens: list[bytes], b_tokens: list[bytes]) -> tuple[str, bytes]:
-    """The groups of two token sequences over the same bytes, as ``a1,a2|b1;a3|b2``, and their links."""
-    ends = {end: j for j, end in enumerate(accumulate(len(b_tokens[t]) for t in b), 1)}
-    groups, links, i0, j0 = [], [], 0, 0
-    for i, end in enumerate(accumulate(len(a_tokens[t]) for t in a), 1):
-        if j := ends.get(end):
-            groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-            links.append(a[i - 1] << 32 | b[j - 1])
-            i0, j0 = i, j
-    return ";".join(groups), np.array(links, dtype=LINK).tobytes()
+def write_numbers(numbers: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The decimal ``numbers``, each with its mark (a character code) behind, and where each one ends."""
+    powers = 10 ** np.arange(len(str(int(numbers.max(initial=0)))) - 1, -1, -1)
+    signs = np.empty((len(numbers), len(powers) + 1), dtype=np.uint8)
+    signs[:, :-1] = numbers[:, None] // powers % 10 + ord("0")
+    signs[:, -1] = marks
+    shown = np.ones(signs.shape, dtype=bool)
+    shown[:, :-2] = numbers[:, None] >= powers[:-1]
+    return signs[shown].tobytes(), np.cumsum(shown.sum(axis=1))
+
+
+def group_tokens(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The groups of two token sequences over the same bytes, given the byte at which each token ends.
+
+    Returns them as text ``a1,a2|b1;a3|b2;``, where each group's text ends, the byte
+    at which each group ends, and the links."""
+    ended = np.zeros(int(a_ends[-1]) + 1, dtype=np.int8)
+    ended[a_ends] += 1
+    ended[b_ends] += 1
+    a_last, b_last = np.flatnonzero(ended[a_ends] == 2), np.flatnonzero(ended[b_ends] == 2)  # last tokens of the groups
+    # A group's A ids come before its B ids, and both after those of the groups before it.
+    a_place = np.arange(len(a)) + np.repeat(np.append(0, b_last[:-1] + 1), np.diff(a_last, prepend=-1))
+    b_place = np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
+    numbers, marks = np.empty(len(a) + len(b), dtype=np.int64), np.full(len(a) + len(b), ord(","), dtype=np.uint8)
+    numbers[a_place], numbers[b_place] = a, b
+    marks[a_place[a_last]], marks[b_place[b_last]] = ord("|"), ord(";")
+    text, ends = write_numbers(numbers, marks)
+    return text, ends[b_place[b_last]], a_ends[a_last], (a[a_last].astype(LINK) << np.uint64(32)) | b[b_last].astype(LINK)
 
 
 def _runs(ids: np.ndarray, cuts: np.ndarray) -> pa.DictionaryArray:
@@ -86,23 +105,34 @@ class Aligner:
     """Aligns batches of texts; remembers the windows it has seen."""
 
     def __init__(self, definition: str, model: bytes):
-        self._a, self._a_tokens = library_encoder(definition), byte_level_tokens(definition)
-        self._b, self._b_tokens = piece_encoder(model)
-        self._sizes = [np.array([len(t) for t in tokens]) for tokens in (self._a_tokens, self._b_tokens)]
-        self._spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self._a_tokens, self._b_tokens)]
-        self._known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def _window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
-        found = self._known.get((a, b))
-        if found is None:
-            found = group_tokens(*(np.frombuffer(ids, dtype=np.uint32).tolist() for ids in (a, b)), self._a_tokens, self._b_tokens)
-            if len(a) + len(b) <= 256:  # a long window seldom comes again
-                if len(self._known) >= MOST_WINDOWS:
-                    self._known.clear()
-                self._known[a, b] = found
+        self._a, a_tokens = library_encoder(definition, MOST_PIECES), byte_level_tokens(definition)
+        self._b, b_tokens = piece_encoder(model)
+        self._sizes = [np.array([len(t) for t in tokens]) for tokens in (a_tokens, b_tokens)]
+        self._spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (a_tokens, b_tokens)]
+        self._known: dict[tuple[bytes, bytes], tuple[bytes, bytes]] = {}
+
+    def _groups(self, windows: list[tuple[bytes, bytes]]) -> list[tuple[bytes, bytes]]:
+        """Groups (as text) and links of each window of A and B ids; windows not seen before are aligned together."""
+        found = [self._known.get(window) for window in windows]
+        new = [i for i, known in enumerate(found) if known is None]
+        if not new:
+            return found
+        ids = [np.frombuffer(b"".join([windows[i][side] for i in new]), dtype=np.uint32) for side in (0, 1)]
+        ends = [np.cumsum(size[t]) for t, size in zip(ids, self._sizes, strict=True)]
+        text, text_ends, group_ends, links = group_tokens(*ids, *ends)
+        window_ends = ends[0][np.cumsum([len(windows[i][0]) // 4 for i in new]) - 1]
+        last = np.searchsorted(group_ends, window_ends)
+        packed, start, link = links.tobytes(), 0, 0
+        if len(self._known) + len(new) > MOST_WINDOWS:
+            self._known.clear()
+        for i, end, links_end in zip(new, text_ends[last].tolist(), ((last + 1) * 8).tolist(), strict=True):
+            found[i] = text[start:end], packed[link:links_end]
+            if end - start <= 200 and len(self._known) < MOST_WINDOWS:  # a long window seldom comes again
+                self._known[windows[i]] = found[i]
+            start, link = end, links_end
         return found
 
-    def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str], list[bytes]]:
+    def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
         """For each text its number of A and B tokens, its groups and its links.
 
         A text that is empty or that the tokens of one side don't spell has none."""
@@ -114,7 +144,7 @@ class Aligner:
         good = spelt[0] & spelt[1]
         counts = [np.where(good, np.diff(starts), 0) for _, starts in encoded]
         ids = [ids[np.repeat(good, np.diff(starts))] for ids, starts in encoded]
-        groups, links = [""] * len(texts), [b""] * len(texts)
+        groups, links = [b""] * len(texts), [b""] * len(texts)
         if not good.any():
             return *counts, groups, links
         # All good texts in a row cover the same bytes on both sides.
@@ -129,12 +159,12 @@ class Aligner:
         windows = pa.array(a_run * len(runs[1].dictionary) + b_run).dictionary_encode()
         pairs = windows.dictionary.to_numpy()
         a_bytes, b_bytes = (run.dictionary.to_numpy(zero_copy_only=False) for run in runs)
-        known = [self._window(a_bytes[i], b_bytes[j]) for i, j in zip(*(x.tolist() for x in np.divmod(pairs, len(b_bytes))), strict=True)]
+        known = self._groups(list(zip(*(side[at] for side, at in zip((a_bytes, b_bytes), np.divmod(pairs, len(b_bytes)), strict=True)), strict=True)))
         order = windows.indices.to_numpy().tolist()
         first = np.searchsorted(b_cuts, np.append(0, np.cumsum(counts[1]))).tolist()
         for row in np.flatnonzero(good).tolist():
             inside = [known[w] for w in order[first[row]:first[row + 1]]]
-            groups[row] = ";".join([w[0] for w in inside])
+            groups[row] = b"".join([w[0] for w in inside])[:-1]
             links[row] = b"".join([w[1] for w in inside])
         return *counts, groups, links
 
@@ -155,23 +185,30 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, id_col: str
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
-        for part in (part for batch in batches for part in by_size(batch)):
+        for part in (part for batch in batches for part in by_size(batch, most=BATCH_BYTES)):
             n_a, n_b, groups, links = aligner.align(part.column(1))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()), pa.array(links, pa.binary())],
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_a), pa.array(n_b), pa.array(groups, pa.binary()).cast(pa.string()), pa.array(links, pa.binary())],
                                              names=["doc_id", "n_a", "n_b", "groups", "links"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, groups string, links binary")
 
 
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a packed column, and where each row's links begin (with the end of the last)."""
+    bounds = np.frombuffer(packed.buffers()[1], dtype=np.int32)[packed.offset:packed.offset + len(packed) + 1] // 8
+    links = np.frombuffer(packed.buffers()[2] or b"", dtype=np.int64)
+    return links[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """(link, n, best): how often each pair of ids is linked in the corpus, and whether no other A id is linked more often to its B id.
 
     Linked tokens end with the same bytes, so there are never more pairs than the two
     vocabularies have bytes, whatever the size of the corpus."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, counts = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=LINK), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links.view(np.int64)), pa.array(counts)], names=["link", "n"])
+        for part in (part for batch in batches for part in by_size(batch, text_column=0)):
+            links, counts = np.unique(_unpack(part.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], names=["link", "n"])
 
     total = aligned.select("links").mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     same_b = Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF))
@@ -184,14 +221,14 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     The counts of all pairs are sent to the tasks; the vocabularies bound their number
     (see ``count_links``)."""
     known = counts.orderBy("link").toArrow()
-    links, n, best = (column.to_numpy() for column in known.columns)
+    links, n, best = (column.to_numpy().astype(np.int64) for column in known.columns)
 
     @F.arrow_udf("struct<n_links:long,n_best:long,count_sum:long>")
     def rate(packed: pa.Array) -> pa.Array:
-        ends = np.append(0, np.cumsum(np.asarray(pc.binary_length(packed)) // 8))
-        at = np.searchsorted(links, np.frombuffer(b"".join(packed.to_pylist()), dtype=np.int64))
-        sums = [np.diff(np.append(0, np.cumsum(values[at]))[ends]) for values in (best.astype(np.int64), n)]
-        return pa.StructArray.from_arrays([pa.array(v) for v in (np.diff(ends), *sums)], names=["n_links", "n_best", "count_sum"])
+        used, starts = _unpack(packed)
+        at = np.searchsorted(links, used)
+        sums = [np.diff(np.append(0, np.cumsum(values[at]))[starts]) for values in (best, n)]
+        return pa.StructArray.from_arrays([pa.array(v) for v in (np.diff(starts).astype(np.int64), *sums)], names=["n_links", "n_best", "count_sum"])
 
     kept = [c for c in aligned.columns if c != "links"]
     return aligned.select(*kept, rate("links").alias("rated")).select(*kept, "rated.*")

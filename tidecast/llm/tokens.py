@@ -41,11 +41,14 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
 class BatchEncoder:
     """Encodes Arrow arrays of texts; ``encode_piece`` gives the token ids of one piece.
 
-    ``cuts`` finds the places in UTF-8 bytes where a text may be cut into pieces."""
+    ``cuts`` finds the places in UTF-8 bytes where a text may be cut into pieces;
+    ``most_pieces`` says how many pieces are remembered."""
 
-    def __init__(self, encode_piece: Callable[[str], list[int]], cuts: Callable[[np.ndarray], np.ndarray] = piece_starts):
+    def __init__(self, encode_piece: Callable[[str], list[int]], cuts: Callable[[np.ndarray], np.ndarray] = piece_starts,
+                 most_pieces: int = MOST_PIECES):
         self._encode_piece = encode_piece
         self._cuts = cuts
+        self._most_pieces = most_pieces
         self._known: dict[bytes, bytes] = {}
 
     def _ids(self, piece: bytes) -> bytes:
@@ -53,7 +56,7 @@ class BatchEncoder:
         if ids is None:
             ids = array("I", self._encode_piece(piece.decode())).tobytes()
             if len(piece) <= LONGEST_KEPT:
-                if len(self._known) >= MOST_PIECES:
+                if len(self._known) >= self._most_pieces:
                     self._known.clear()
                 self._known[piece] = ids
         return ids
@@ -101,7 +104,7 @@ def byte_letters() -> str:
 
 
 @cache
-def library_encoder(definition: str) -> BatchEncoder:
+def library_encoder(definition: str, most_pieces: int = MOST_PIECES) -> BatchEncoder:
     """Encoder for a tokenizer definition (JSON text) of the tokenizers library.
 
     A worker makes it once.  Special tokens written in a text are ordinary text."""
@@ -116,7 +119,7 @@ def library_encoder(definition: str) -> BatchEncoder:
             return [token.id for token in merge(piece.encode().decode("latin-1").translate(letters))]
         return tokenizer.encode(piece, add_special_tokens=False).ids
 
-    return BatchEncoder(encode)
+    return BatchEncoder(encode, most_pieces=most_pieces)
 
 
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
