@@ -51,11 +51,10 @@ def test_notice_text_keeps_missing_values(spark):
     assert '"yhat":null' in forecast_notification(batch).first().message
 
 
-def test_bounds_are_quoted_as_the_database_wants(spark):
-    from tidecast.sources.jdbc import bounds_query
-    quoted = {url: bounds_query(spark, f"jdbc:{url}", "t", "id") for url in ("mysql://h/d", "sqlserver://h", "derby:memory:d")}
-    assert "MIN(`id`)" in quoted["mysql://h/d"]
-    assert all('MIN("id")' in quoted[url] for url in ("sqlserver://h", "derby:memory:d"))
+def test_the_key_is_quoted_as_the_database_wants(spark):
+    from tidecast.sources.jdbc import quoted
+    names = [quoted(spark, f"jdbc:{url}", "id") for url in ("mysql://h/d", "sqlserver://h", "derby:memory:d")]
+    assert names == ["`id`", '"id"', '"id"']
 
 
 def test_late_forecast_row_revises_its_notice_and_a_restart_repeats_none(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,3 +80,9 @@ def demand_effect_columns(date_col: Column, start_col: Column) -> list[Column]:
         holiday.alias("holiday"),
         F.datediff(date_col, start_col).alias("days_since_start"),
     ]
+
+
+def utc_literal(value: dt.datetime) -> Column:
+    """A fixed instant, given as a UTC wall-clock time, as a timestamp literal."""
+    micros = (value - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))

@@ -10,6 +10,8 @@ at most one row per day and map task across the network.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,13 +54,15 @@ def history_window(sales: DataFrame, end_date: Column | str | None = None, days:
     return sales.where(F.col("date").between(F.date_sub(end, days), end))
 
 
-def recent_sales(raw_sales: DataFrame, end_date: Column | str | None = None, days: int = HISTORY_DAYS) -> DataFrame:
+def recent_sales(raw_sales: DataFrame, end_date: dt.date | str | None = None, days: int = HISTORY_DAYS) -> DataFrame:
     """:func:`history_window` of raw rows, conformed.
 
-    The window is also stated as bounds of the raw time column, which reach the scan,
-    so files and row groups outside it are not read."""
-    end = latest_date(conform_sales(raw_sales)) if end_date is None else (
-        F.to_date(F.lit(end_date)) if isinstance(end_date, str) else end_date)
+    The window is also stated as bounds of the raw time column.  They are fixed before
+    the read is planned (without an end date by a first look at the time column alone),
+    so they reach the scan, and files and row groups outside the window are not read."""
+    if end_date is None:
+        end_date = conform_sales(raw_sales).agg(F.max("date")).first()[0]
+    end = F.lit(end_date).cast("date")
     if isinstance(raw_sales.schema["date"].dataType, T.TimestampType):
         raw_sales = raw_sales.where((F.col("date") >= midnight_utc(F.date_sub(end, days)))
                                     & (F.col("date") < midnight_utc(F.date_add(end, 1))))

@@ -46,8 +46,10 @@ def latest_saves(saved: DataFrame, keys=MODEL_KEY) -> DataFrame:
 
 
 def usable_models(saved: DataFrame) -> DataFrame:
-    """Models that can be scored: status 'ok', latest save per (run_id, store, item)."""
-    return latest_saves(saved).where(F.col("status") == "ok")
+    """Models that can be scored: of the saves with status 'ok' the latest per (run_id, store, item).
+
+    A failed later attempt does not hide a usable model."""
+    return latest_saves(saved.where(F.col("status") == "ok"))
 
 
 def newest_run(saved: DataFrame) -> Column:

@@ -1,7 +1,7 @@
 -- Every run's usable models 15 days ahead, cut at each series' last sale day, floored and labelled.
 WITH m AS (
   SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id, store, item ORDER BY saved_at DESC) AS rn
-                 FROM saved_models) WHERE rn = 1 AND status = 'ok'),
+                 FROM saved_models WHERE status = 'ok') WHERE rn = 1),
 d AS (
   SELECT m.*, CAST(start + CAST(t_scale AS INTEGER) + CAST(g AS INTEGER) AS DATE) AS ds
   FROM m, range(1, 16) r(g)),

@@ -13,6 +13,7 @@ partition; running it again finds nothing missing and writes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass
@@ -44,7 +45,7 @@ def new_run_id() -> str:
 
 
 def train_models(raw_sales: DataFrame, model_path: str, run_id: str | None = None,
-                 end_date: str | Column | None = None, database: str = store.DATABASE,
+                 end_date: str | dt.date | None = None, database: str = store.DATABASE,
                  processing_time: Column | None = None, max_store: int = 5, max_item: int = 15,
                  min_rows: int = S.MIN_ROWS, yearly: bool = True, weekly: bool = True,
                  daily: bool = True) -> TrainingRun:
@@ -69,9 +70,9 @@ def train_models(raw_sales: DataFrame, model_path: str, run_id: str | None = Non
     return TrainingRun(run_id, rows, quality, readiness, saved)
 
 
-def run_window_end(run_models: DataFrame) -> Column:
+def run_window_end(run_models: DataFrame) -> dt.date | None:
     """The last training day of a run: the latest start + t_scale of its models."""
-    return run_models.select(F.max(scoring.last_training_day())).scalar()
+    return run_models.select(F.max(scoring.last_training_day())).first()[0]
 
 
 def resume_model_fit(raw_sales: DataFrame, model_path: str, run_id: str, min_rows: int = S.MIN_ROWS,

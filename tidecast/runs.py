@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.dates import calendar_columns, demand_effect_columns
+from tidecast.functions.dates import calendar_columns, demand_effect_columns, utc_literal
 from tidecast.functions.model_terms import seasonal_terms
 from tidecast.operators import features as FT
 from tidecast.operators import lookup as LK
@@ -44,12 +44,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _ts(value: dt.datetime):
-    # A fixed instant, given as a UTC wall-clock time, as a timestamp literal.
-    micros = (value - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
-    return F.timestamp_micros(F.lit(micros))
-
-
 def _sales(spark, data_dir) -> DataFrame:
     return S.conform_sales(raw_sales(spark, data_dir))
 
@@ -176,13 +170,13 @@ def quarantine_sales_rows(spark: SparkSession, data_dir: str, database: str = ST
     counted = marked.observe(obs, F.count_if(F.col("reason").isNull()).alias("valid_rows"),
                              F.count_if(F.col("reason").isNotNull()).alias("quarantined_rows"))
     bad = counted.where(F.col("reason").isNotNull()).select("date", "store", "item", "sales", "reason")
-    ST.write_side_table(bad.withColumn("quarantined_at", _ts(run_at)), table)
+    ST.write_side_table(bad.withColumn("quarantined_at", utc_literal(run_at)), table)
     counts = obs.get
     report = spark.createDataFrame(
         [(run_at, int(counts.get("valid_rows", 0)), int(counts.get("quarantined_rows", 0)))],
         "run_at timestamp, valid_rows bigint, quarantined_rows bigint")
     ST.write_side_table(report, ST.qualified("sales_quarantine_runs", database))
-    return spark.table(table).where(F.col("quarantined_at") == _ts(run_at)).drop("quarantined_at")
+    return spark.table(table).where(F.col("quarantined_at") == utc_literal(run_at)).drop("quarantined_at")
 
 
 def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -309,7 +303,7 @@ def materialize_online_features(spark: SparkSession, data_dir: str, as_of: dt.da
                                 database: str = ST.DATABASE) -> DataFrame:
     """Replace the online feature table with the newest live feature row of every
     restaurant and item at ``as_of`` (UTC; default: the latest event time)."""
-    newest = FT.newest_features(_parsed_features(spark, data_dir), None if as_of is None else _ts(as_of))
+    newest = FT.newest_features(_parsed_features(spark, data_dir), None if as_of is None else utc_literal(as_of))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     return ST.replace_table(newest, ST.qualified("online_features", database))
 
@@ -358,18 +352,24 @@ def sampled_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.sampled_forecast_intervals(_usable(spark, data_dir))
 
 
+def latest_forecasts_path(spark: SparkSession, database: str = ST.DATABASE) -> str:
+    """Where the newest forecast of every store, item and day is kept up to date."""
+    return ST.table_location(spark, ST.qualified("latest_forecasts", database))
+
+
 def _append_and_read(spark: SparkSession, batch: DataFrame, run_id: str, database: str) -> DataFrame:
-    # Append the batch to the catalog forecast table, record series and rows
-    # produced in the forecast run log, and read this batch back.
+    # Append the batch to the catalog forecast table, update the newest forecasts,
+    # record series and rows in the forecast run log, and read this batch back.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = ST.qualified(ST.FORECAST_TABLE_NAME, database)
     at = _now()
-    ST.append_forecasts(batch, table, run_id, _ts(at), check_ids=False)
-    stored = spark.table(table).where(F.col("created_at") == _ts(at)).select(*FC.BATCH_COLUMNS)
-    summary = stored.agg(F.count_distinct("store", "item").alias("series"), F.count(F.lit(1)).alias("rows")).first()
+    rows = ST.append_forecasts(batch, table, run_id, at, check_ids=False, batch_id=run_id)
+    stored = ST.read_batch(spark, table, run_id)
+    ST.refresh_latest_forecasts(stored, latest_forecasts_path(spark, database))
+    series = stored.select(F.count_distinct("store", "item")).first()[0]
     ST.record_run(spark, ST.qualified("forecast_runs", database), {
-        "run_id": run_id, "created_at": at.isoformat(), "series": summary["series"], "rows": summary["rows"]})
-    return stored
+        "run_id": run_id, "created_at": at.isoformat(), "series": series, "rows": rows})
+    return stored.select(*FC.BATCH_COLUMNS)
 
 
 def forecast_demand(spark: SparkSession, data_dir: str, end_date: str | None = None, label: str = FC.DEFAULT_LABEL,
@@ -495,10 +495,11 @@ def interval_coverage_backtest(spark: SparkSession, data_dir: str, horizon: int
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
-    """Conform the raw panel, replace the catalog sales table with it, and return
-    the table's contents."""
-    sales = S.with_processing_time(_sales(spark, data_dir), _ts(_now()))
-    ST.write_sales(sales, database)
+    """Conform the raw panel, replace the catalog sales table with it, record the number of rows
+    written in the ingest log, and return the table's contents."""
+    at = _now()
+    rows = ST.write_sales(S.with_processing_time(_sales(spark, data_dir), utc_literal(at)), database)
+    ST.record_run(spark, ST.qualified("ingest_runs", database), {"created_at": at.isoformat(), "rows_written": rows})
     return spark.table(ST.qualified(ST.SALES_TABLE_NAME, database))
 
 
@@ -551,8 +552,10 @@ def detect_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_forecast_results(spark: SparkSession, data_dir: str, database: str = ST.DATABASE) -> DataFrame:
-    """Carry stored forecasts that are not there yet into the documented forecast table; returns the table."""
-    ST.sync_forecast_results(stored_forecasts(spark, data_dir), database)
+    """Carry stored forecasts that are not there yet into the documented forecast table and record how many
+    they were in the sync log; returns the table."""
+    added = ST.sync_forecast_results(stored_forecasts(spark, data_dir), database)
+    ST.record_run(spark, ST.qualified("sync_runs", database), {"created_at": _now().isoformat(), "rows_added": added})
     return spark.table(ST.qualified(ST.RESULTS_TABLE_NAME, database))
 
 

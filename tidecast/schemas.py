@@ -79,6 +79,11 @@ FITTED_MODELS = T.StructType([
     T.StructField("status", T.StringType(), True),
 ])
 
+SAVED_MODELS = T.StructType([T.StructField("run_id", T.StringType(), True)] + FITTED_MODELS.fields + [
+    T.StructField("saved_at", T.TimestampType(), True),
+    T.StructField("params_json", T.StringType(), True),
+])
+
 FEATURE_FILE = T.StructType([
     T.StructField("restaurant_id", T.StringType(), True),
     T.StructField("item_id", T.StringType(), True),

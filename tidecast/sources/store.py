@@ -8,14 +8,15 @@ skip rows an interrupted run already wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.dates import utc_date
+from tidecast.functions.dates import utc_date, utc_literal
 from tidecast.schemas import (FEATURES, FORECAST_RESULTS, FORECAST_RESULTS_COMMENTS, FORECASTS, SALES_TABLE,
-                              SALES_TABLE_COMMENTS)
+                              SALES_TABLE_COMMENTS, SAVED_MODELS)
 from tidecast.session import cut_lineage
 
 DATABASE = "forecasting"
@@ -135,32 +136,58 @@ def _stored_keys_for(rows: DataFrame, table: str) -> DataFrame:
 
 
 def ensure_forecast_table(spark: SparkSession, table: str) -> None:
-    create_table(spark, table, _ddl(FORECASTS, {}), comment="Append-only forecast batches")
+    """Create the forecast table: one partition for each batch, under the day it was first stored."""
+    create_table(spark, table, _ddl(FORECASTS, {}) + ", `created_on` date, `batch` string", partitioned_by="created_on, batch",
+                 comment="Append-only forecast batches")
 
 
-def append_forecasts(batch: DataFrame, table: str, run_id: str | None = None, created_at: Column | None = None,
-                     check_ids: bool = True) -> int:
-    """Append a batch to the forecast table without touching earlier rows.
+def _batch_day(spark: SparkSession, table: str, batch: str) -> dt.date | None:
+    """The day under which ``batch`` is stored; none if it isn't."""
+    parts = spark.sql(f"SHOW PARTITIONS {table} PARTITION (batch = '{batch}')").collect()
+    return dt.date.fromisoformat(parts[0][0].split("/")[0].removeprefix("created_on=")) if parts else None
 
-    Every new row gets ``created_at`` (the append time, UTC) and a key-derived
-    id; with ``check_ids`` the batch's ids are first checked against the stored
-    rows of the same forecast dates (where a re-appended batch would sit) and
-    the append refuses to write a clashing id.
+
+def read_batch(spark: SparkSession, table: str, batch: str) -> DataFrame:
+    """The rows of one forecast batch; only its own files are opened."""
+    where = (F.col("batch") == F.lit(batch)) & (F.col("created_on") == F.lit(_batch_day(spark, table, batch)).cast("date"))
+    return spark.table(table).where(where).select(*FORECASTS.names)
+
+
+def append_forecasts(batch: DataFrame, table: str, run_id: str | None = None, created_at: dt.datetime | None = None,
+                     check_ids: bool = True, batch_id: str | None = None) -> int:
+    """Append a batch to the forecast table without touching the rows of other batches.
+
+    Every new row gets ``created_at`` (UTC, default: now) and a key-derived id; with
+    ``check_ids`` the batch's ids are first checked against the stored rows of the same
+    forecast dates (where a re-appended batch would sit) and the append refuses to write
+    a clashing id.  The batch is one partition, replaced as a whole, so an append that is
+    tried again under the same ``batch_id`` stores each row once.
     Returns the number of rows stored."""
     spark = batch.sparkSession
     ensure_forecast_table(spark, table)
-    created_at = F.current_timestamp() if created_at is None else created_at
-    rows = forecast_rows(batch, run_id, created_at)
+    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    batch_id = batch_id or uuid.uuid4().hex
+    rows = forecast_rows(batch, run_id, utc_literal(created_at))
     if check_ids:
         clash = rows.select("id").join(_stored_keys_for(rows, table), "id", "left_semi").limit(1).count()
         if clash:
             raise ValueError("a forecast id of this batch is already stored; the batch was appended before")
-    obs = Observation(f"appended_{id(rows)}")
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
-    return int(obs.get.get("rows", 0))
+    return _store_batch(rows, table, batch_id, _batch_day(spark, table, batch_id) or created_at.date())
+
+
+def _store_batch(rows: DataFrame, table: str, batch_id: str, day: dt.date) -> int:
+    """Write rows as the whole partition of a batch; returns how many they are."""
+    spark = rows.sparkSession
+    written, view = Observation(f"appended_{uuid.uuid4().hex}"), f"batch_{uuid.uuid4().hex}"
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (created_on = DATE'{day}', batch = '{batch_id}') SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    return int(written.get.get("rows", 0))
 
 
-def resume_forecast_append(batch: DataFrame, table: str, run_id: str | None = None, created_at: Column | None = None) -> int:
+def resume_forecast_append(batch: DataFrame, table: str, run_id: str | None = None, created_at: dt.datetime | None = None) -> int:
     """Append only the rows of the run that are not yet stored.
 
     Ids depend on (run, store, item, forecast_date) only, so rows written by an
@@ -169,36 +196,65 @@ def resume_forecast_append(batch: DataFrame, table: str, run_id: str | None = No
     another key is an error, never a skipped forecast.  Returns rows written."""
     spark = batch.sparkSession
     ensure_forecast_table(spark, table)
-    created_at = F.current_timestamp() if created_at is None else created_at
-    rows = forecast_rows(batch, run_id, created_at)
+    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = forecast_rows(batch, run_id, utc_literal(created_at))
     stored = _stored_keys_for(rows, table)
     same_key = [rows[c].eqNullSafe(stored[c]) for c in FORECAST_KEYS]
     other_key = ~(same_key[0] & same_key[1] & same_key[2])
     if not rows.join(stored, (rows["id"] == stored["id"]) & other_key, "left_semi").isEmpty():
         raise ValueError("an id of this batch is stored for another store, item or date; append under another run_id")
-    missing = rows.join(stored, "id", "left_anti")
-    obs = Observation(f"resumed_{id(rows)}")
-    # The anti-join reads the table being written; materialise the missing rows
-    # first so the write does not race its own input.
-    staged = cut_lineage(missing.observe(obs, F.count(F.lit(1)).alias("rows")))
-    staged.write.insertInto(table)
-    return int(obs.get.get("rows", 0))
+    # The anti-join reads the table being written; the missing rows are saved first
+    # so that the write does not race its own input.
+    missing = cut_lineage(rows.join(stored, "id", "left_anti"), "missing-forecasts")
+    return 0 if missing.isEmpty() else _store_batch(missing, table, uuid.uuid4().hex, created_at.date())
+
+
+def refresh_latest_forecasts(added: DataFrame, path: str) -> None:
+    """Bring the table of newest forecasts at ``path`` up to date with ``added`` forecast-table rows.
+
+    The table holds one row per store, item and forecast date, partitioned by forecast
+    date.  Only the partitions of the added dates are read and written anew.  Late or
+    repeated batches do no harm: the row with the greatest (created_at, id) stays."""
+    from tidecast.operators.lookup import latest_forecasts
+    spark = added.sparkSession
+    days = [r[0] for r in added.select("forecast_date").distinct().collect()]  # as many as the forecasts reach ahead
+    if not days:
+        return
+    present = read_latest_forecasts(spark, path)
+    touched = added.select(*FORECASTS.names) if present is None else added.select(*FORECASTS.names).unionByName(
+        present.where(F.col("forecast_date").isin(days)))
+    newest = cut_lineage(latest_forecasts(touched), "latest-forecasts")  # saved first: the write replaces what was read
+    (newest.repartition("forecast_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("forecast_date").parquet(path))
+
+
+def read_latest_forecasts(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table of newest forecasts; none if nothing was ever stored there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.schema(FORECASTS).parquet(path).select(*FORECASTS.names)
 
 
 def save_models(models: DataFrame, path: str, run_id: str, params_json: str | Column, saved_at: Column | None = None,
                 mode: str = "append") -> None:
     """Store fitted models with their run id and the parameters really used, in a
-    Parquet table partitioned by ``run_id`` so a run's models are read alone."""
+    Parquet table partitioned by ``run_id`` so a run's models are read alone.
+
+    The fit leaves one small piece of the run in each of many tasks; they are merged by
+    size before the write, so that a run is a few files."""
     saved_at = F.current_timestamp() if saved_at is None else saved_at
-    cols = [c for c in models.columns if c not in ("run_id", "saved_at", "params_json")]
-    out = models.select(F.lit(run_id).alias("run_id"), *cols, saved_at.alias("saved_at"),
-                        (params_json if isinstance(params_json, Column) else F.lit(params_json)).alias("params_json"))
-    out.write.mode(mode).partitionBy("run_id").parquet(path)
+    params = params_json if isinstance(params_json, Column) else F.lit(params_json)
+    rows = models.withColumns({"run_id": F.lit(run_id), "saved_at": saved_at, "params_json": params})
+    out = rows.select(*[F.col(f.name).cast(f.dataType) for f in SAVED_MODELS.fields])
+    out.hint("rebalance").write.mode(mode).partitionBy("run_id").parquet(path)
 
 
 def load_models(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
-    """Read the model store; with ``run_id`` only that run's partition is scanned."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    """Read the model store; with ``run_id`` only that run's partition is scanned.
+
+    The schema is declared, so no file is opened to learn it; a column that a run lacks is null."""
+    df = spark.read.schema(SAVED_MODELS).parquet(path)
     return df.where(F.col("run_id") == F.lit(run_id)) if run_id is not None else df
 
 
