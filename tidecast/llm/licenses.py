@@ -33,6 +33,11 @@ SENTENCES = {
     "gpl-3-notice": "this work is licensed under the gnu general public license, version 3",
     "gpl-2-later": "this program is free software; you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation; either version 2 of the license, or (at your option) any later version",
     "gpl-3-later": "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation, either version 3 of the license, or (at your option) any later version",
+    "lgpl-2-later": "this library is free software; you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free software foundation; either version 2.1 of the license, or (at your option) any later version",
+    "lgpl-3-later": "you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free software foundation, either version 3 of the license, or (at your option) any later version",
+    "agpl-3-later": "you can redistribute it and/or modify it under the terms of the gnu affero general public license as published by the free software foundation, either version 3 of the license, or (at your option) any later version",
+    "epl-2": "this program and the accompanying materials are made available under the terms of the eclipse public license 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "cc0": "to the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license, v. 2.0",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "cc-by-nc-4-notice": "licensed under cc by-nc 4.0",
@@ -59,6 +64,11 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl-2-later"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
+    ("EPL-2.0", ["epl-2"]),
+    ("CC0-1.0", ["cc0"]),
     ("MPL-2.0", ["mpl-2"]),
     ("Unlicense", ["unlicense"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
@@ -68,11 +78,18 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
 ]
+#: A licence may also be named in a line of its own, by its identifier.
+NAMED = {f"spdx-{name}": f"spdx-license-identifier: {name.lower()}" for name in dict(RULES)}
+SENTENCES |= NAMED
+RULES += [(name.removeprefix("spdx-"), [name]) for name in NAMED]
 #: A notice that keeps all rights.  It counts only without a licence: many licences stand below such a line.
 RESERVED = ("Proprietary", "rights-reserved")
 HINT = "(?i)licen[cs]|permi(ssion|tted)|redistribut|copyright|unencumbered|warrant|reserved"  # each known sentence has one of these
 #: White space after an end mark, but not within "v. 2.0", or a line with nothing but comment marks.
-_SENTENCE_END = r"(?<=[.:!?])(?!(?<=\b[vV]\.)[\s*#/;|]+[0-9])\s+|\n[\s*#/;|]*\n"
+_SENTENCE_END = r"(?<=[.:!?])(?<!dentifier:)(?!(?<=\b[vV]\.)[\s*#/;|]+[0-9])\s+|\n[\s*#/;|]*\n"
+
+#: A line that ends without a mark though the sentence below is another one: a copyright notice or a title.
+_HEADING = r"(?im)^([ \t*#/;|-]*(?:(?:copyright[ \t]+(?=[(©0-9]|(?-i:[A-Z]))|\(c\)|©)[^\n]*|(?:the )?(?:mit|isc|(?:new |modified |simplified )?bsd) license[^\n]{0,20}))\n(?![ \t*#/;|-]*reserved)"
 
 
 def normal_form(sentence: Column) -> Column:
@@ -83,11 +100,22 @@ def normal_form(sentence: Column) -> Column:
     return F.regexp_replace(plain, "neither the name of .* nor the names of", "neither the name of the copyright holder nor the names of")
 
 
-def _identifiers(text: Column, boundary: str) -> Column:
-    """Identifiers of the known sentences of ``text``, in order."""
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences of ``text``, in order.
+
+    Where a sentence is unknown, its lines are looked up: a notice may stand below a line
+    without an end mark."""
     known = F.map_from_arrays(F.lit(list(SENTENCES.values())), F.lit(list(SENTENCES)))
-    hinted = F.filter(F.split(text, boundary), lambda s: s.rlike(HINT))
-    return F.filter(F.transform(hinted, lambda s: F.try_element_at(known, normal_form(s))), lambda name: name.isNotNull())
+
+    def look_up(sentence: Column) -> Column:
+        return F.try_element_at(known, normal_form(sentence))
+
+    def names(sentence: Column) -> Column:
+        lines = F.when(F.contains(sentence, F.lit("\n")), F.filter(F.split(sentence, r"\n"), lambda line: line.rlike(HINT))).otherwise(F.array())
+        return let(look_up(sentence), lambda name: F.when(name.isNotNull(), F.array(name)).otherwise(F.transform(lines, look_up)))
+
+    hinted = F.filter(F.split(F.regexp_replace(text, _HEADING, "$1\n\n"), _SENTENCE_END), lambda s: s.rlike(HINT))
+    return F.filter(F.flatten(F.transform(hinted, names)), lambda name: name.isNotNull())
 
 
 def _matches(names: Column) -> Column:
@@ -113,10 +141,6 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def scan(names: Column) -> Column:
         return F.struct(names.alias("sentence_ids"), F.array_sort(F.array_distinct(_matches(names))).alias("licenses"))
 
-    def both(of_sentences: Column, of_lines: Column) -> Column:
-        # Lines add only what sentences miss: a notice after a line without an end mark.
-        return F.concat(of_sentences, F.array_except(of_lines, of_sentences))
-
-    found = F.when(text.rlike(HINT), let(both(_identifiers(text, _SENTENCE_END), _identifiers(text, r"\n")), scan)).otherwise(
+    found = F.when(text.rlike(HINT), let(_identifiers(text), scan)).otherwise(
         F.struct(none.alias("sentence_ids"), none.alias("licenses")))
     return docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")

@@ -7,8 +7,9 @@ network reads the windows of a text that have one.  Windows overlap by half; fro
 spans found in all of them, the set of disjoint spans with the highest total score stays.
 
 The network learns from passages of the corpus, a bounded sample.  Their labels are the
-spans found by rules, and further personal data and harmless numbers made up in many
-written forms and put between their words.
+spans found by rules.  Other numbers are taken out, as nobody knows what they are;
+personal data and harmless numbers, made up in many written forms, are put between the
+words instead.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ EXAMPLES = 12_000  # training windows made from them
 SPANS = "array<struct<kind:string,start:long,end:long,by_rule:boolean>>"
 
 SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]", re.IGNORECASE)
+_SIGNED_WORD = re.compile(r"(?:\S+\s?)?[(\[]at[)\]](?:\s?\S+)?|\S*[0-9@]\S*", re.IGNORECASE)
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -106,9 +108,15 @@ def made_up(rng: random.Random) -> tuple[str, str | None]:
     return (text.upper() if rng.random() < 0.1 else text), kind
 
 
+def without_unknown(text: str) -> str:
+    """``text`` without the words that hold a sign of personal data but belong to no span found by rules."""
+    spans = find_by_rule(text, checked=False)
+    return _SIGNED_WORD.sub(lambda m: m[0] if any(s < m.end() and m.start() < e for _, s, e in spans) else "", text)
+
+
 def labelled_windows(passages: list[str], examples: int = EXAMPLES, size: int = LEARNT_WINDOW, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Character codes and states of windows to learn from, made of ``passages`` and made-up data between their words."""
-    rng = random.Random(seed)
+    rng, passages = random.Random(seed), [without_unknown(passage) for passage in passages]
     codes, states = np.empty((2, examples, size), dtype=np.int64)
     for i in range(examples):
         text = rng.choice(passages) if passages else ""
