@@ -22,6 +22,7 @@ from tidecast.functions.model_terms import seasonal_terms
 from tidecast.operators import features as FT
 from tidecast.operators import lookup as LK
 from tidecast.operators import orders as OR
+from tidecast.operators import planning as PL
 from tidecast.operators import sales as S
 from tidecast.operators.quality import sales_quality_report as _quality
 from tidecast.plans import evaluation as EV
@@ -224,6 +225,16 @@ def menu_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return OR.menu_catalog(raw_orders(spark, data_dir), raw_order_items(spark, data_dir))
 
 
+def find_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a restaurant has no orders, and how many orders such days usually have."""
+    return PL.find_order_gaps(raw_orders(spark, data_dir))
+
+
+def restaurant_demand_report(spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 7) -> DataFrame:
+    """Per restaurant and menu item, by name: the units to expect in the next days, with bounds, confidence and trend."""
+    return PL.restaurant_demand_report(raw_orders(spark, data_dir), raw_order_items(spark, data_dir), as_of, days)
+
+
 def _shared(spark, data_dir):
     return [read_table(spark, data_dir, n) for n in ("orders", "lineitem", "customer", "part")]
 
