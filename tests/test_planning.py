@@ -67,3 +67,15 @@ def test_quarantine_counts_kept_and_set_aside_rows(spark, data_root):
     report = spark.table("quarantine_tests.sales_quarantine_runs").first()
     total = spark.read.parquet(f"{data}/raw_sales_data.parquet").count()
     assert bad > 0 and (report.quarantined_rows, report.valid_rows) == (bad, total - bad)
+
+
+def test_drift_is_zero_for_equal_values_and_ignores_their_scale(spark):
+    from tidecast.operators.drift import feature_drift
+    # Made-up values: the same in January and February, others in March.
+    rows = [(dt.datetime(2025, month, day), float((day * 7) % 5 + (3 if month == 3 and day > 10 else 0))) for month in (1, 2, 3) for day in range(1, 21)]
+    rows += [(dt.datetime(2025, 3, 25), None), (dt.datetime(2025, 3, 26), math.nan), (None, 1.0)]
+    features = spark.createDataFrame(rows, "event_timestamp timestamp, lag float")
+    once, doubled = ({r.month.month: r for r in feature_drift(features.withColumn("lag", F.col("lag") * scale), ["lag"]).collect()} for scale in (1, 2))
+    assert set(once) == {1, 2, 3} and once[1].drift is None and once[1].baseline_missing_share is None
+    assert once[2].drift == 0 and 0 < once[3].drift <= 1 and once[3].n == 20 and abs(once[3].missing_share - 2 / 22) < 1e-12
+    assert [once[k].drift for k in once] == [doubled[k].drift for k in once]

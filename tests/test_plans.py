@@ -11,8 +11,10 @@ def _plan(df):
 
 
 def test_forecast_plan_prunes_columns_and_shuffles_twice(spark, data_root):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # show every pushed filter
     df = forecast_demand(raw_sales(spark, str(data_root / "sf0.01")))
     plan = _plan(df)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     main = plan.split("Subquery")[0]
     # Partial aggregation shuffle, then one fixed-count shuffle on the series key.
     assert main.count("Exchange hashpartitioning") == 2

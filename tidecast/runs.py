@@ -24,6 +24,7 @@ from tidecast.operators import lookup as LK
 from tidecast.operators import orders as OR
 from tidecast.operators import planning as PL
 from tidecast.operators import sales as S
+from tidecast.operators.drift import feature_drift
 from tidecast.operators.quality import sales_quality_report as _quality
 from tidecast.plans import evaluation as EV
 from tidecast.plans import forecasting as FC
@@ -310,6 +311,11 @@ def prediction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.prediction_features(read_table(spark, data_dir, "entity_rows"), _parsed_features(spark, data_dir))
 
 
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's stored feature values lie from those of the 91 days before it."""
+    return feature_drift(_parsed_features(spark, data_dir))
+
+
 def materialize_online_features(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                                 database: str = ST.DATABASE) -> DataFrame:
     """Replace the online feature table with the newest live feature row of every
