@@ -223,8 +223,8 @@ def refresh_latest_forecasts(added: DataFrame, path: str) -> None:
     present = read_latest_forecasts(spark, path)
     touched = added.select(*FORECASTS.names) if present is None else added.select(*FORECASTS.names).unionByName(
         present.where(F.col("forecast_date").isin(days)))
-    newest = cut_lineage(latest_forecasts(touched), "latest-forecasts")  # saved first: the write replaces what was read
-    (newest.repartition("forecast_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # New partitions take the place of those read only when all are written.
+    (latest_forecasts(touched).repartition("forecast_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("forecast_date").parquet(path))
 
 
