@@ -29,10 +29,6 @@ def get_session(master: str | None = None, app_name: str = "tidecast", shuffle_p
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # The order stream remembers every order id it has seen; RocksDB keeps
-        # that state on local disk instead of the executor heap.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # One BLAS thread per Python worker: the per-series fits already run one
         # task per core, and nested threading would oversubscribe the cores.
         "spark.executorEnv.OMP_NUM_THREADS": "1",

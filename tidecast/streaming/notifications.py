@@ -3,14 +3,15 @@
 The forecast table is read as a file stream.  Batches are grouped by the UTC
 day of ``created_at`` and the model version.  Each micro-batch writes, per
 group, its row count and its own first five rows (store, item, forecast_date,
-id order) to a log partitioned by batch id -- five rows per group and batch,
+id order) to a log partitioned by batch id and day -- five rows per group and batch,
 never a whole group.  A group's notice combines its log entries: counts add
 up and the first five of the kept candidates are the group's first five.
 
 A group is complete once rows of a later day have arrived; its notice then goes
 to the notice table.  Rows that arrive later still are counted in a revised
 notice.  A notice is sent only if none with that count was sent for the group, so
-a replayed batch sends nothing twice.  ``flush_notices`` emits the groups still
+a replayed batch sends nothing twice.  A batch reads only the log of the days it
+touched and of the day that was the latest before it.  ``flush_notices`` emits the groups still
 open when a finite stream ends.
 """
 
@@ -58,7 +59,15 @@ def notices_from_log(spark: SparkSession, log_path: str) -> DataFrame:
 
     A group's log entries hold at most five candidates per batch; their first
     five are the group's first five."""
-    log = spark.read.parquet(log_path)
+    return _notices(_read_log(spark, log_path))
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    # A log without any dated row has no day to tell the column's type from.
+    return spark.read.parquet(log_path).withColumn("run_date", F.col("run_date").cast("date"))
+
+
+def _notices(log: DataFrame) -> DataFrame:
     agg = log.groupBy(*GROUP).agg(F.sum("count").alias("count"),
                                   F.flatten(F.collect_list("candidates")).alias("_c"))
     first = F.slice(F.sort_array("_c"), 1, PREVIEW_ROWS)
@@ -67,11 +76,7 @@ def notices_from_log(spark: SparkSession, log_path: str) -> DataFrame:
                       preview.alias("predictions"))
 
 
-def _emit(spark: SparkSession, log_path: str, notices_path: str, only_complete: bool) -> None:
-    notices = notices_from_log(spark, log_path)
-    if only_complete:
-        latest = spark.read.parquet(log_path).select(F.max("run_date")).scalar()
-        notices = notices.where(F.col("run_date") < latest)
+def _send(spark: SparkSession, notices: DataFrame, notices_path: str) -> None:
     sent = _read_if_present(spark, notices_path)
     if sent is not None:
         same = [*GROUP, "count"]
@@ -80,6 +85,15 @@ def _emit(spark: SparkSession, log_path: str, notices_path: str, only_complete:
     notices.write.mode("append").parquet(notices_path)
 
 
+def _send_complete(spark: SparkSession, log_path: str, notices_path: str, batch_id: int) -> None:
+    """Notices of the groups that batch ``batch_id`` completed or added to."""
+    log = _read_log(spark, log_path).where(F.col("batch_id") <= batch_id)
+    earlier = F.col("batch_id") < batch_id
+    before, latest = log.agg(F.max(F.when(earlier, F.col("run_date"))), F.max("run_date")).first()
+    days = log.where(~earlier).select("run_date").unionByName(spark.range(1).select(F.lit(before).cast("date").alias("run_date"))).distinct()
+    _send(spark, _notices(log.where(F.col("run_date") < F.lit(latest)).join(F.broadcast(days), "run_date", "left_semi")), notices_path)
+
+
 def start_notifications(spark: SparkSession, forecasts_path: str, log_path: str, notices_path: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the notice stream over the forecast table files at ``forecasts_path``."""
@@ -91,8 +105,9 @@ def start_notifications(spark: SparkSession, forecasts_path: str, log_path: str,
     stream = reader.parquet(folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _partials(batch).write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
-        _emit(batch.sparkSession, log_path, notices_path, only_complete=True)
+        folder = os.path.join(log_path, f"batch_id={batch_id}")
+        _partials(batch).write.mode("overwrite").partitionBy("run_date").parquet(folder)
+        _send_complete(batch.sparkSession, log_path, notices_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
@@ -102,7 +117,7 @@ def start_notifications(spark: SparkSession, forecasts_path: str, log_path: str,
 def flush_notices(spark: SparkSession, log_path: str, notices_path: str) -> None:
     """Emit the notices of groups still open (for a stream that has ended)."""
     if _read_if_present(spark, log_path) is not None:
-        _emit(spark, log_path, notices_path, only_complete=False)
+        _send(spark, notices_from_log(spark, log_path), notices_path)
 
 
 def read_notices(spark: SparkSession, notices_path: str) -> DataFrame:
