@@ -101,6 +101,32 @@ def test_a_crowded_key_loses_no_link(spark):
     assert len(found) == len(ball) and {r.root for r in found} == {int(ball.min())}
 
 
+def test_a_crowded_key_links_neighbours_at_one_bit(spark):
+    centre = 0x123456789ABCDEF0
+    near = {centre ^ 1 << a ^ 1 << b for a in range(30) for b in range(a)} | {centre ^ 1 << a for a in range(0, 30, 3)} | {centre ^ 0xFF << 40}
+    links = simhash.link_fingerprints(spark.createDataFrame([(int(np.uint64(p).view(np.int64)),) for p in near], "fingerprint long"), max_bits=1)
+    group = {p: p for p in near}
+    for _ in range(6):
+        group = {p: min(group[q] for q in near if (p ^ q).bit_count() <= 1) for p in near}
+    found = defaultdict(set)
+    for r in simhash.connected_components(links).collect():
+        found[r.root].add(r.node % (1 << 64))
+    want = defaultdict(set)
+    for p, root in group.items():
+        want[root].add(p)
+    assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
+
+
+def test_simhash_takes_the_majority_of_each_bit(texts):
+    import xxhash
+    for text in texts:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        assert simhash.simhash(text or "") == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_bpe_equals_the_library_and_decodes(texts):
     import base64
 
@@ -126,6 +152,33 @@ def test_shared_lines_stay_only_in_the_last_document(spark):
     assert got == {1: ("own", 1), 2: ("", 2), 3: (f"x\n{line}", 0), 4: ("", 0), 5: ("short\nshort", 0), None: (line, 0)}
 
 
+def test_repeated_rows_count_their_own_lines(spark):
+    line = "A line of more than twenty letters"
+    rows = [(1, f"{line}\nown")] * 2 + [(1, f"{line}\n{line}"), (1, None), (2, line)]
+    got = lines.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), count_col="gone").collect()
+    assert sorted((r.doc_id, r.text, r.gone) for r in got) == [(1, "", 0), (1, "", 2), (1, "own", 1), (1, "own", 1), (2, line, 0)]
+
+
+def test_shared_lines_equal_brute_force(docs, texts):
+    rows = [(r.doc_id, r.text or "") for r in docs.collect()]
+    found, last = Counter(), {}
+
+    def key(line):
+        return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\v\f\r"))
+
+    for i, text in rows:
+        for k in {key(line) for line in text.split("\n")}:
+            found[k] += 1
+            last[k] = max(last.get(k, -1), -1 if i is None else i)
+
+    def stays(i, line):
+        k = key(line)
+        return i is None or len(k) < 20 or found[k] < 3 or last[k] == i
+
+    want = Counter((i, "\n".join(line for line in text.split("\n") if stays(i, line))) for i, text in rows)
+    assert Counter((r.doc_id, r.text) for r in lines.drop_shared_lines(docs).collect()) == want
+
+
 def test_toxic_words_are_learnt(spark):
     rng = random.Random(2)  # invented texts; "grumf" and "snark" stand for insults
     plain = [f"word{i}" for i in range(200)]

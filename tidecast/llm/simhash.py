@@ -133,19 +133,23 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints (column fingerprint) within ``max_bits``, at most 2.
 
     Each key's fingerprints are compared directly while they are few.  A key shared by
-    many (a large group of near copies) is handled exactly without comparing all pairs:
-    two fingerprints within two bits have a neighbour at one bit in common, so each
-    is linked to the smallest fingerprint around each of its neighbours."""
+    many (a large group of near copies) is handled exactly without comparing all pairs.
+    Within one bit, the possible neighbours of each fingerprint are looked up.  Two
+    fingerprints within two bits have a neighbour at one bit in common, so each is
+    linked to the smallest fingerprint around each of its neighbours."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
     keyed = prints.select("fingerprint").mapInArrow(_key_rows, "key long, fingerprint long")
     found = cut_lineage(keyed.repartition("key").sortWithinPartitions("key", "fingerprint").mapInArrow(_compare(max_bits), "a long, b long"), "fingerprint-links")
     direct = found.where("b is not null")
-    if max_bits < 2 or found.where("b is null").isEmpty():
+    if max_bits == 0 or found.where("b is null").isEmpty():
         return direct
     crowded = found.where("b is null").select("a").distinct()
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)])
     around = crowded.select("a", F.explode(F.transform(flips, lambda f: F.col("a").bitwiseXOR(f))).alias("middle"))
+    if max_bits == 1:
+        return direct.unionByName(around.join(crowded.select(F.col("a").alias("middle")), "middle", "left_semi").where("a <> middle").select(
+            "a", F.col("middle").alias("b")))
     smallest = around.groupBy("middle").agg(F.min("a").alias("b"), F.max("a").alias("top")).where("b <> top").select("middle", "b")
     return direct.unionByName(around.join(smallest, "middle").where("a <> b").select("a", "b").distinct())
 
@@ -164,7 +168,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = nodes.join(roots, "fingerprint")
     firsts = joined.groupBy("root").agg(F.min("first").alias("group_first"))
     moved = joined.join(firsts, "root").select("fingerprint", "group_first")
-    labels = nodes.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("group_first", "first").alias("component_id"))
+    # Saved, so that the join with the documents can split the rows of a very common fingerprint.
+    labels = cut_lineage(nodes.join(moved, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("group_first", "first").alias("component_id")), "fingerprint-groups")
     return prints.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -172,7 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the near copies: of each group the row with the smallest id stays.
 
-    Rows without an id cannot be told apart from others and stay."""
+    Rows that share that smallest id all stay, as do rows without an id: neither can be
+    told apart by id."""
     key = free_name(docs, "removed_id")
     removed = near_duplicates(docs, id_col, text_col).where("doc_id <> component_id").select(F.col("doc_id").alias(key)).distinct()
     return docs.join(removed, F.col(id_col) == F.col(key), "left_anti")
