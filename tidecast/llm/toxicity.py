@@ -30,7 +30,8 @@ STEMS = (4, 5, 6, 7)  # characters of a word's beginnings
 PRIOR = 4.0  # documents that a prior weighs
 CAUTION = 1.5  # standard errors taken off a word's log-odds
 STEP_DOWN = 0.7  # taken off every word's log-odds
-MAX_LABELLED = 20_000  # documents of each class to learn from, chosen by a hash of their ids
+MAX_LABELLED = 20_000  # documents of each class to learn from, unless told otherwise
+USUAL_ABOVE = 0.8  # share of clean documents below those that show how fast high scores thin out
 MIN_DOCUMENTS = 2  # labelled documents a word or beginning must be in
 EXPECTED = 0.01  # a passage is significant if chance gives fewer such ones in a text
 
@@ -140,13 +141,13 @@ def _segments(words: list[str], scores: _Scores) -> list[tuple[int, int, float]]
     return maximal_segments([(i, score) for i, score in enumerate(map(scores.__getitem__, words)) if score], STEP_DOWN)
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_labelled: int = MAX_LABELLED) -> Model:
     """Learn from labelled documents; ``labels`` has doc_id and toxic (0 or 1).
 
-    At most 20,000 documents of each class are used; that bounds the word counts and the
-    scores that come back here.  Without documents of both classes every text is clean."""
+    At most ``max_labelled`` documents of each class are used, chosen by a hash of their
+    ids; that bounds the word counts and the scores that come back here.  Without documents of both classes every text is clean."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED) for c in (0, 1)]
+    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled) for c in (0, 1)]
     sample = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text")).join(
         F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("toxic", "text")
 
@@ -202,8 +203,8 @@ def _calibrate(model: Model, toxic: np.ndarray, n_words: np.ndarray, scores: lis
         low, high = (middle, high) if total < 1 else (low, middle)
     best = np.array([max(s, default=0.0) for s in scores])
     # Clean texts repeat their words, so high scores thin out more slowly than the equation says.
-    # The highest fifth of clean documents shows how fast; its median leaves out wrongly labelled ones.
-    above = best[clean] - np.quantile(best[clean], 0.8)
+    # The highest of the clean documents show how fast; their median leaves out wrongly labelled ones.
+    above = best[clean] - np.quantile(best[clean], USUAL_ABOVE)
     above = above[above > 0]
     usual = float(np.median(above)) / log(2) if len(above) else 0.0
     model.decay = min(low, (len(above) + PRIOR) / (len(above) * usual + PRIOR / low))
