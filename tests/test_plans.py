@@ -47,3 +47,13 @@ def test_hot_series_is_reduced_before_the_shuffle(spark):
     plan = _plan(series)
     first_exchange = plan.rindex("Exchange hashpartitioning(store")
     assert "partial_min" in plan[first_exchange:]
+
+
+def test_tuning_copies_of_a_series_are_not_shuffled(spark, data_root):
+    from tidecast.operators import sales as S
+    from tidecast.plans.modeling import candidate_errors
+    series = S.training_series(S.conform_sales(raw_sales(spark, str(data_root / "sf0.01"))))
+    plan = _plan(candidate_errors(series))
+    copies = plan[plan.index("FlatMapGroupsInPandas"):]
+    assert "Exchange" not in copies[:copies.index("Generate inline")]
+    assert "Exchange" not in copies[copies.index("Generate inline"):copies.index("REPARTITION_BY_NUM")].rpartition("\n")[0]

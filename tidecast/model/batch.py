@@ -22,11 +22,14 @@ def day_numbers(dates: pd.Series) -> np.ndarray:
 
 
 def fit_group(pdf: pd.DataFrame, enabled: tuple[bool, bool, bool], columns: list[str],
-              keys: tuple[str, ...] = ("store", "item"),
-              changepoint_prior: float = solver.CHANGEPOINT_PRIOR_SCALE) -> pd.DataFrame:
-    """Fit the one series in ``pdf`` (keys, ds, y); one coefficient row."""
+              keys: tuple[str, ...] = ("store", "item")) -> pd.DataFrame:
+    """Fit the one series in ``pdf`` (keys, ds, y); one coefficient row.
+
+    A key named ``yearly`` or ``changepoint_prior`` is that option of the fit."""
     pdf = pdf.sort_values("ds", kind="stable")
     key_values = {k: pdf[k].iloc[0] for k in keys}
+    enabled = (bool(key_values.get("yearly", enabled[0])), *enabled[1:])
+    changepoint_prior = float(key_values.get("changepoint_prior", solver.CHANGEPOINT_PRIOR_SCALE))
     days = day_numbers(pdf["ds"])
     y = pdf["y"].to_numpy(dtype=np.float64)
     n = len(y)
@@ -53,47 +56,6 @@ def fit_group(pdf: pd.DataFrame, enabled: tuple[bool, bool, bool], columns: list
     return pd.DataFrame([row], columns=columns)
 
 
-def _forecast_errors(days: np.ndarray, y: np.ndarray, cut: int, horizon: int, enabled: tuple[bool, bool, bool],
-                     prior: float) -> np.ndarray:
-    # |actual - forecast| on the days within ``horizon`` after ``cut``; the model sees the days up to it.
-    past, ahead = days <= cut, (days > cut) & (days <= cut + horizon)
-    known = days[past]
-    span, scale = float(known[-1] - known[0]), float(np.max(np.abs(y[past]))) or 1.0
-    t = (known - known[0]) / span
-    breaks = t[solver.changepoint_rows(len(known))]
-    fit = solver.fit_series(t, y[past] / scale, known, breaks, enabled, changepoint_prior=prior)
-    if not np.isfinite(fit.objective):
-        raise ValueError("fit did not converge")
-    yhat = scale * solver.predict(fit, (days[ahead] - known[0]) / span, days[ahead], breaks)
-    return np.abs(y[ahead] - np.maximum(yhat, 0.0))
-
-
-def tune_group(pdf: pd.DataFrame, candidates: list[tuple[bool, float]], cutoffs: tuple[int, ...], horizon: int,
-               min_dates: int, columns: list[str]) -> pd.DataFrame:
-    """One row per candidate (yearly cycle, trend flexibility) for the series in ``pdf``:
-    its mean error over the past cut-offs; the best one also holds the model of the whole series."""
-    pdf = pdf.sort_values("ds", kind="stable")
-    days, y = day_numbers(pdf["ds"]), pdf["y"].to_numpy(dtype=np.float64)
-    cuts = [c for c in (int(days[-1]) - back for back in cutoffs) if np.count_nonzero(days <= c) >= min_dates]
-    n_scored = int(sum(np.count_nonzero((days > c) & (days <= c + horizon)) for c in cuts))
-    errors = []
-    for yearly, prior in candidates:
-        try:
-            per_cut = [_forecast_errors(days, y, c, horizon, (yearly, True, True), prior) for c in cuts]
-            errors.append(float(np.concatenate(per_cut).mean()) if n_scored else None)
-        except (ValueError, ArithmeticError, np.linalg.LinAlgError):  # this candidate has no error to show
-            errors.append(None)
-    best = min(range(len(candidates)), key=lambda i: (errors[i] is None, errors[i] or 0.0))
-    rows = []
-    for i, (yearly, prior) in enumerate(candidates):
-        row = dict.fromkeys(columns) | {"store": pdf["store"].iloc[0], "item": pdf["item"].iloc[0]}
-        if i == best:
-            row |= fit_group(pdf, (yearly, True, True), columns, changepoint_prior=prior).iloc[0].to_dict()
-        rows.append(row | {"yearly": yearly, "changepoint_prior": prior, "n_scored": n_scored, "mae": errors[i],
-                           "chosen": i == best})
-    return pd.DataFrame(rows, columns=columns)
-
-
 def simulate_intervals(pdf: pd.DataFrame, draws: int, lower_q: float, upper_q: float) -> pd.DataFrame:
     """Quantiles of simulated forecasts for a batch of models (one row each).
 
