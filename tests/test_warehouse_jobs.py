@@ -82,3 +82,22 @@ def test_menu_shows_the_usual_spelling_of_the_current_name(spark):
                                   "order_id bigint, item_id string, item_name string, unit_price double")
     assert [tuple(r) for r in menu_catalog(orders, items).collect()] == [
         ("a", "Hot Soup", 5.0, dt.date(2025, 1, 1), dt.date(2025, 1, 3))]
+
+
+def test_a_stopped_run_is_completed_once(spark, tmp_path):
+    from tidecast.operators import sales as S
+    from tidecast.plans.modeling import fit_models, params_json
+    from tidecast.plans.training import resume_model_fit
+    start = dt.datetime(2025, 1, 1)
+    sales = spark.createDataFrame([(start + dt.timedelta(days=i), store, 1, 50 + 10 * (i % 7) + store) for store in (1, 2, 3) for i in range(120)],
+                                  "date timestamp, store int, item int, sales bigint")
+    path = str(tmp_path / "models")
+    done = S.training_series(S.recent_sales(sales.where("store < 3"), None))
+    ST.save_models(fit_models(done, yearly=False), path, "r", params_json(yearly=False))
+    before = {r.store: r.saved_at for r in ST.load_models(spark, path, "r").collect()}
+    assert set(before) == {1, 2}
+    first = {r.store: r for r in resume_model_fit(sales, path, "r", yearly=False).collect()}
+    assert set(first) == {1, 2, 3} and first[3].status == "ok" and first[3].n_obs == first[1].n_obs
+    assert {s: first[s].saved_at for s in before} == before
+    again = {r.store: r.saved_at for r in resume_model_fit(sales, path, "r", yearly=False).collect()}
+    assert again == {s: r.saved_at for s, r in first.items()} and ST.load_models(spark, path, "r").count() == 3
