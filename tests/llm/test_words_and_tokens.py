@@ -26,6 +26,7 @@ def odd_texts():
     words = ["".join(rng.choices("abcdefghißé", k=rng.randint(1, 9))) for _ in range(80)]
     made = [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(30)]
     return [*made, made[0], None, "", " ", "  two  spaces \n and\ta break", "the ▁ mark itself", "<s> </s> <|endoftext|> <0x41>", "中文 字\x00", "x" * 3000,
+            "ends in a space ", "a ", "two at the end  ", "a line \n", "a line\n ",
             " ".join(rng.choices(words, k=20_000))]
 
 

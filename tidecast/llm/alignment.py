@@ -48,8 +48,9 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 def piece_encoder(model: bytes) -> tuple[BatchEncoder, list[bytes]]:
     """Encoder of a sentencepiece model for texts that begin with a space, and the bytes of each token.
 
-    No merge joins a word with a space after it, so words are encoded one by one.  A word
-    whose tokens spell something else (one that holds the space mark itself) gets none."""
+    No merge joins a word with a space after it, so words are encoded one by one.  A single
+    space that ends a text is a word too.  A word whose tokens spell something else (one
+    that holds the space mark itself) gets none."""
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
@@ -58,8 +59,10 @@ def piece_encoder(model: bytes) -> tuple[BatchEncoder, list[bytes]]:
         raise ValueError("the model has pieces of more than one word")
     tokens = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
 
+    space = [pieces.piece_to_id("▁")]  # the library puts no space before an empty text
+
     def encode(word: str) -> list[int]:
-        ids = pieces.encode(word[1:])
+        ids = pieces.encode(word[1:]) if len(word) > 1 else space
         return ids if b"".join(tokens[i] for i in ids) == word.encode() else []
 
     return BatchEncoder(encode, word_starts, MOST_PIECES), tokens
