@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from tidecast.streaming.daily_demand import add_batch, daily_demand_table
+from tidecast.streaming.files import stream_location
 
 SCHEMA = "order_id long, restaurant_id string, date date, item_id string, quantity int, is_order boolean"
 DAY = dt.date(2025, 1, 1)
@@ -49,3 +52,17 @@ def test_notices_come_when_a_day_is_over_and_again_for_late_rows(spark, tmp_path
     assert arrive(1, 3) == [(1, 2), (1, 3), (2, 1)]
     flush_notices(spark, log, sent)
     assert sorted((r.run_date and r.run_date.day or 0, r["count"]) for r in read_notices(spark, sent).collect()) == [(0, 1), (1, 3), (2, 1), (3, 3)]
+
+
+@pytest.mark.parametrize("table", ["sales.parquet", "sales.parquet/", "sales"])
+def test_a_stream_reads_a_folder_of_files_or_one_file(spark, tmp_path, table):
+    folder = f"{tmp_path}/{table}"
+    spark.range(6).repartition(3).write.parquet(folder)
+    spark.range(50).write.parquet(f"{tmp_path}/more_sales.parquet")
+    one_file = next((tmp_path / table).glob("part-*.parquet"))
+    for number, path in enumerate([folder, str(one_file)]):
+        copy = f"{tmp_path}/copy{number}"
+        stream = spark.readStream.schema("id long").parquet(stream_location(path))
+        writer = stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint{number}").trigger(availableNow=True)
+        writer.start(copy, format="parquet").awaitTermination()
+        assert sorted(spark.read.parquet(copy).collect()) == sorted(spark.read.parquet(path).collect())

@@ -35,13 +35,10 @@ from tidecast.streaming.files import stream_location
 
 
 def _stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
-    folder, pattern = stream_location(path)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(stream_location(path))
 
 
 def _earlier(spark: SparkSession, path: str, columns: T.StructType, batch_id: int, first_id, last_id) -> DataFrame:

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import posixpath
 
+def stream_location(path: str) -> str:
+    """Path of a stream over ``path``, a Parquet file or a folder of them.
 
-def stream_location(path: str) -> tuple[str, str | None]:
-    """(folder, file-name filter) for a stream over ``path``.
-
-    A file stream watches a folder; a single ``*.parquet`` file is streamed as
-    its folder filtered to that file name, so later files of the same name
-    pattern are not mixed in."""
+    A file stream takes a single file only where a pattern finds it.  The pattern
+    made here matches ``path`` alone, whichever of the two it is.  A path that ends
+    in a pattern stays as it is."""
     trimmed = path.rstrip("/")
-    if trimmed.endswith(".parquet"):
-        folder, name = posixpath.split(trimmed)
-        return folder or ".", name
-    return path, None
+    return trimmed if trimmed[-1:] in "*?]}" else f"{trimmed[:-1]}[{trimmed[-1]}]"

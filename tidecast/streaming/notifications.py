@@ -98,11 +98,7 @@ def start_notifications(spark: SparkSession, forecasts_path: str, log_path: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the notice stream over the forecast table files at ``forecasts_path``."""
     schema = spark.read.parquet(forecasts_path).schema
-    folder, pattern = stream_location(forecasts_path)
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(folder)
+    stream = spark.readStream.schema(schema).parquet(stream_location(forecasts_path))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = os.path.join(log_path, f"batch_id={batch_id}")
