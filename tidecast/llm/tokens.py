@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 8_000_000  # text encoded at once; a longer document is encoded alone
-MOST_PIECES = 1_000_000  # remembered pieces in a worker
+MOST_PIECES = 400_000  # remembered pieces in a worker
 LONGEST_KEPT = 40  # bytes of a remembered piece
 
 
