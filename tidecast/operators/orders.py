@@ -3,9 +3,10 @@
 Orders may arrive twice as exact copies (same ``order_id``), restaurant ids may
 be padded or upper-cased, and lines may point at orders that never arrived.
 Daily demand is the sum of line quantities per restaurant, item and UTC day.
-De-duplicating orders shuffles them by ``order_id``; the join with the lines
-then reuses that partitioning, and the daily aggregation combines partially
-before its own shuffle, so hot restaurants and items only add to map-side sums.
+De-duplicating orders shuffles them by ``order_id``; the join with the lines and
+the sums per order reuse that partitioning.  One more shuffle by restaurant and
+item serves the daily sums and any window over a series.  Both shuffles have as
+many partitions as the tables have rows for, so a task's memory doesn't grow.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.dates import date_of
+from tidecast.session import row_partitions
 
 ORDER_LINE_COLUMNS = ["order_id", "restaurant_id", "customer_id", "order_date", "total_amount",
                       "item_id", "item_name", "quantity", "unit_price"]
-DAILY_KEYS = ["restaurant_id", "item_id", "date"]
+SERIES = ["restaurant_id", "item_id"]
+DAILY_KEYS = [*SERIES, "date"]
 
 
 def _bound(value) -> Column:
@@ -81,21 +84,24 @@ def normalize_restaurant(col: Column) -> Column:
     return F.lower(F.trim(col))
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
+def clean_orders(orders: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per order (copies are identical), restaurant trimmed and
-    lower-cased, orders without a restaurant dropped, with the UTC date."""
+    lower-cased, orders without a restaurant dropped, with the UTC date; in
+    ``partitions`` partitions by ``order_id`` (default: by the number of orders)."""
     # Copies are identical rows: a hash distinct after one shuffle on order_id,
     # which the join with the lines then reuses.
     once = (orders.select("order_id", "restaurant_id", "order_date", "total_amount")
-            .repartition("order_id").distinct())
+            .repartition(partitions or row_partitions(orders), "order_id").distinct())
     return (once.select("order_id", normalize_restaurant(F.col("restaurant_id")).alias("restaurant_id"),
                         date_of(orders, "order_date").alias("date"), "total_amount")
             .where(F.col("restaurant_id").isNotNull()))
 
 
-def clean_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+def clean_order_lines(orders: DataFrame, items: DataFrame, partitions: int | None = None) -> DataFrame:
     """Lines of known orders, each order once; repeated line rows all count."""
-    return clean_orders(orders).join(items.select("order_id", "item_id", "quantity"), "order_id", "inner")
+    partitions = partitions or row_partitions(orders, items)
+    lines = items.select("order_id", "item_id", "quantity").repartition(partitions, "order_id")
+    return clean_orders(orders, partitions).join(lines, "order_id", "inner")
 
 
 def daily_item_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -103,19 +109,19 @@ def daily_item_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Units are the sum of non-null quantities (returns subtract), null when all
     are null.  Days without lines are absent."""
-    lines = clean_order_lines(orders, items)
-    return (lines.groupBy(*DAILY_KEYS)
-            .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct("order_id").alias("orders")))
+    partitions = row_partitions(orders, items)
+    # An order's lines of one item become one row where they are, so orders are counted without a distinct.
+    per_order = (clean_order_lines(orders, items, partitions).groupBy("order_id", *DAILY_KEYS)
+                 .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
+    return (per_order.repartition(partitions, *SERIES).groupBy(*DAILY_KEYS)
+            .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders")))
 
 
 def zero_filled_daily_sales(orders: DataFrame, items: DataFrame, until: Column | None = None) -> DataFrame:
     """Daily units with every day between a series' first and last sale present;
     days without lines hold 0 units and ``filled`` true.  With ``until`` every
     series goes on to that date."""
-    daily = (clean_order_lines(orders, items).groupBy(*DAILY_KEYS)
-             .agg(F.sum("quantity").alias("units")))
-    return densify(daily, ["restaurant_id", "item_id"], "units", until)
+    return densify(daily_item_sales(orders, items).select(*DAILY_KEYS, "units"), SERIES, "units", until)
 
 
 def densify(daily: DataFrame, keys: list[str], value: str, until: Column | None = None) -> DataFrame:
@@ -137,7 +143,8 @@ def densify(daily: DataFrame, keys: list[str], value: str, until: Column | None
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Revenue per restaurant and trading day: sum of non-null order totals of its
     orders (0 when all are null); a day counts only if it has an order."""
-    return (clean_orders(orders).groupBy("restaurant_id", "date")
+    partitions = row_partitions(orders)
+    return (clean_orders(orders, partitions).repartition(partitions, "restaurant_id").groupBy("restaurant_id", "date")
             .agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue")))
 
 

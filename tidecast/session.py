@@ -124,3 +124,17 @@ def compute_partitions(spark: SparkSession, per_core: int = 4) -> int:
     partitions per core keeps every core busy and is not merged."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(spark.sparkContext.defaultParallelism * per_core, shuffle)
+
+
+ROWS_PER_PARTITION = 500_000
+
+
+def row_partitions(*tables: DataFrame) -> int:
+    """Partition count that gives a task about ``ROWS_PER_PARTITION`` rows of ``tables``, so that
+    the memory of a task stays the same however large they are.
+
+    Adaptive execution merges shuffle partitions by their compressed size; narrow rows with
+    similar keys take many times that size once they are sorted or grouped.  Counting a table
+    read from Parquet reads only the footers of its files."""
+    rows = sum(table.count() for table in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
