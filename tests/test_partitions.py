@@ -26,6 +26,11 @@ def test_series_are_spread_by_the_number_of_rows(order_tables, job):
     assert job(*order_tables).rdd.getNumPartitions() == 1200 // 50
 
 
+def test_features_are_joined_by_the_number_of_rows(order_tables):
+    feats = FT.build_demand_features(*order_tables, materialize=True)
+    assert feats.rdd.getNumPartitions() == 1200 // 50
+
+
 def test_an_order_with_two_lines_of_an_item_counts_once(spark):
     # Made-up orders for the test; the second is delivered twice.
     at = dt.datetime(2024, 5, 1, 12)

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.dates import date_of, is_weekend, midnight_utc, weekday0
-from tidecast.operators.orders import daily_item_sales, daily_revenue
+from tidecast.operators.orders import SERIES, daily_item_sales, daily_revenue
 from tidecast.schemas import FEATURE_NAMES
-from tidecast.session import cut_lineage
+from tidecast.session import cut_lineage, row_partitions
 
-SERIES = ["restaurant_id", "item_id"]
 FEATURE_TTL_DAYS = 365
 
 
@@ -96,11 +95,15 @@ def daily_demand_features(orders: DataFrame, items: DataFrame, materialize: bool
     with ``materialize`` it is computed once and saved in the checkpoint folder
     instead of being derived from the order join twice."""
     daily = daily_item_sales(orders, items)
+    partitions = row_partitions(orders, items)
+    by_series = daily
     if materialize:
         daily = cut_lineage(daily)
-    series = add_demand_rolling(add_demand_lags(daily))
-    feats = (series.join(item_avg_quantity_from_daily(daily), ["item_id", "date"], "left")
-             .join(restaurant_avg_revenue(orders), ["restaurant_id", "date"], "left"))
+        by_series = daily.repartition(partitions, *SERIES)
+    series = add_demand_rolling(add_demand_lags(by_series))
+    trading_day = ["restaurant_id", "date"]
+    feats = (series.join(item_avg_quantity_from_daily(daily), ["item_id", "date"], "left").repartition(partitions, *trading_day)
+             .join(restaurant_avg_revenue(orders).repartition(partitions, *trading_day), trading_day, "left"))
     return feats.select(
         "restaurant_id", "item_id", "date", "units",
         *[F.col(n).cast("float").alias(n) for n in FEATURE_NAMES],
