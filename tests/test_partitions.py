@@ -26,6 +26,14 @@ def test_series_are_spread_by_the_number_of_rows(order_tables, job):
     assert job(*order_tables).rdd.getNumPartitions() == 1200 // 50
 
 
+def _shuffles_by_rows(df, partitions):
+    return df._jdf.queryExecution().executedPlan().toString().count(f", {partitions}), REPARTITION_BY_NUM")
+
+
+def test_menu_lines_meet_their_orders_by_the_number_of_rows(order_tables):
+    assert _shuffles_by_rows(OR.menu_catalog(*order_tables), 1200 // 50) == 2
+
+
 def test_features_are_joined_by_the_number_of_rows(order_tables):
     feats = FT.build_demand_features(*order_tables, materialize=True)
     assert feats.rdd.getNumPartitions() == 1200 // 50

@@ -62,11 +62,13 @@ def menu_catalog(orders: DataFrame, items: DataFrame) -> DataFrame:
     most lines.  The current name is that of the latest line (ties: the greater order, then
     the smaller name); the price that of the latest priced line.  Lines are first reduced to
     one row per item and spelling, so an item on every order costs no more than a rare one."""
+    parts = row_partitions(orders, items)
     placed = orders.select("order_id", F.unix_micros(F.col("order_date").cast("timestamp")).alias("_at"),
-                           date_of(orders, "order_date").alias("_day")).repartition("order_id").distinct()
+                           date_of(orders, "order_date").alias("_day")).repartition(parts, "order_id").distinct()
     spelling = F.regexp_replace(F.trim("item_name"), " +", " ")
     priced = F.when(F.col("unit_price").isNotNull(), F.struct("_at", "order_id", "unit_price"))
-    spellings = (items.select("order_id", "item_id", "unit_price", spelling.alias("_spelling")).join(placed, "order_id")
+    lines = items.select("order_id", "item_id", "unit_price", spelling.alias("_spelling")).repartition(parts, "order_id")
+    spellings = (lines.join(placed, "order_id")
                  .groupBy("item_id", "_spelling")
                  .agg(F.count(F.lit(1)).alias("_lines"), F.max(F.struct("_at", "order_id")).alias("_latest"),
                       F.max(priced).alias("_price"), F.min("_day").alias("_first"), F.max("_day").alias("_last")))
