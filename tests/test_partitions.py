@@ -6,6 +6,7 @@ import pytest
 
 from tidecast import session
 from tidecast.operators import features as FT
+from tidecast.operators import lookup as LK
 from tidecast.operators import orders as OR
 
 
@@ -47,3 +48,17 @@ def test_an_order_with_two_lines_of_an_item_counts_once(spark):
     items = spark.createDataFrame([(1, "i", 2), (1, "i", 3), (2, "i", None), (2, "j", None)], "order_id bigint, item_id string, quantity int")
     got = {r.item_id: (r.units, r.lines, r.orders) for r in OR.daily_item_sales(orders, items).collect()}
     assert got == {"i": (5, 3, 2), "j": (None, 1, 1)}
+
+
+def test_requests_are_answered_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 5)
+    # Made-up forecasts and requests for the test.
+    made, day = dt.datetime(2024, 5, 1), dt.date(2024, 5, 2)
+    stored = spark.createDataFrame([(i, made, 1, i, day, 1.0, 0.0, 2.0, "v") for i in range(48)], "id bigint, created_at timestamp, "
+                                   "store int, item int, forecast_date date, yhat double, yhat_lower double, yhat_upper double, model_version string")
+    requests = spark.createDataFrame([("a", "restaurant_1", ["item_3"], None, made, day), ("b", "restaurant_1", None, "1", made, day)],
+                                     "request_id string, restaurant_id string, item_ids array<string>, forecast_days string, "
+                                     "requested_at timestamp, start_date date")
+    answers = LK.answer_forecast_requests(requests, stored)
+    assert _shuffles_by_rows(answers, 10) >= 4
+    assert sorted((r.request_id, r.item) for r in answers.collect()) == [("a", 3), *(("b", i) for i in range(48))]
