@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidecast.model import solver
 from tidecast.model.solver import changepoint_rows, fit_series, fourier_terms, objective
 
 KNOWN = {
@@ -199,3 +200,24 @@ def test_audit_of_our_own_saved_fits_reproduces_their_objectives(spark, data_roo
         assert a.n_rows == r.n_obs
         assert a.objective == pytest.approx(r.objective, abs=1e-6)
     fitted.unpersist()
+
+
+def test_a_fit_takes_few_linear_solves(monkeypatch):
+    # Made-up series for the test: two years with a weekly cycle and a trend break.
+    n = 730
+    days = 19000 + np.arange(n)
+    t = np.arange(n) / (n - 1)
+    y = 0.5 + 0.2 * t - 0.4 * np.maximum(t - 0.5, 0) + 0.1 * np.sin(2 * np.pi * days / 7) + np.random.default_rng(3).normal(0, 0.05, n)
+    solves = []
+    solve = solver._solve
+    monkeypatch.setattr(solver, "_solve", lambda *system: solves.append(1) or solve(*system))
+    fit_series(t, y, days, t[changepoint_rows(n)])
+    assert len(solves) <= 20
+
+
+def test_a_constant_series_is_fitted_to_the_optimum():
+    n = 100
+    t = np.arange(n) / (n - 1)
+    fit = fit_series(t, np.ones(n), 19000 + np.arange(n), t[changepoint_rows(n)])
+    # The offset and the four constant daily terms can share the value 1 at this cost of their priors.
+    assert fit.objective <= n * np.log(solver.SIGMA_FLOOR) + 1 / (2 * (25 + 4 * 100)) + 1e-3
