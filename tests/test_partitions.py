@@ -8,6 +8,7 @@ from tidecast import session
 from tidecast.operators import features as FT
 from tidecast.operators import lookup as LK
 from tidecast.operators import orders as OR
+from tidecast.plans import forecasting as FC
 
 
 @pytest.fixture
@@ -40,6 +41,19 @@ def test_features_are_joined_by_the_number_of_rows(order_tables):
     assert feats.rdd.getNumPartitions() == 1200 // 50
 
 
+def test_order_demand_is_spread_by_the_days_made(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 2)
+    # Made-up orders for the test: two orders 1,000 days apart make 1,002 days of demand.
+    first = dt.datetime(2021, 5, 1, 12)
+    orders = spark.createDataFrame([(1, "r", first, 1.0), (2, "s", first + dt.timedelta(days=1000), 1.0)],
+                                   "order_id bigint, restaurant_id string, order_date timestamp, total_amount double")
+    items = spark.createDataFrame([(1, "i", 2), (2, "i", 3)], "order_id bigint, item_id string, quantity int")
+    panels, prepare = [], FC.S.training_series
+    monkeypatch.setattr(FC.S, "training_series", lambda panel, *args, **named: panels.append(panel) or prepare(panel, *args, **named))
+    FC.forecast_order_demand(orders, items)
+    assert panels[0].count() == 1002 and panels[0].rdd.getNumPartitions() == 501
+
+
 def test_an_order_with_two_lines_of_an_item_counts_once(spark):
     # Made-up orders for the test; the second is delivered twice.
     at = dt.datetime(2024, 5, 1, 12)
