@@ -19,7 +19,7 @@ def test_forecast_plan_prunes_columns_and_shuffles_twice(spark, data_root):
     # Partial aggregation shuffle, then one fixed-count shuffle on the series key.
     assert main.count("Exchange hashpartitioning") == 2
     assert "REPARTITION_BY_NUM" in main
-    fit_to_window = plan[plan.index("FlatMapGroupsInPandas"):plan.index("Window")]
+    fit_to_window = plan[plan.index("MapInArrow"):plan.index("Window")]
     assert "Exchange" not in fit_to_window
     assert re.search(r"ReadSchema: struct<date:timestamp,store:int,item:int,sales:bigint>", plan)
     assert "IsNotNull(sales)" in plan
@@ -54,6 +54,6 @@ def test_tuning_copies_of_a_series_are_not_shuffled(spark, data_root):
     from tidecast.plans.modeling import candidate_errors
     series = S.training_series(S.conform_sales(raw_sales(spark, str(data_root / "sf0.01"))))
     plan = _plan(candidate_errors(series))
-    copies = plan[plan.index("FlatMapGroupsInPandas"):]
+    copies = plan[plan.index("MapInArrow"):]
     assert "Exchange" not in copies[:copies.index("Generate inline")]
     assert "Exchange" not in copies[copies.index("Generate inline"):copies.index("REPARTITION_BY_NUM")].rpartition("\n")[0]
