@@ -3,15 +3,18 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidecast.llm import alignment, private_data, spelling
 from tidecast.llm.char_tagger import CharTagger
+from tidecast.llm.tokens import by_size
 
 
 @pytest.fixture(autouse=True)
@@ -71,6 +74,18 @@ def test_alignment_equals_brute_force(spark, odd_texts):
     assert alignment.rate_links(empty, alignment.count_links(empty)).count() == 0
 
 
+def test_aligning_new_words_takes_little_memory():
+    folder, rng = Path(os.environ["TOKENIZER_DIR"]), random.Random(5)
+    aligner = alignment.Aligner((folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes())
+    texts = pa.array([" ".join("".join(rng.choices("abcdefghi", k=6)) for _ in range(500)) for _ in range(500)])
+    tracemalloc.start()
+    for part in by_size(pa.record_batch([texts], names=["text"]), text_column=0, most=alignment.BATCH_BYTES):
+        aligner.align(part.column(0))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80_000_000
+
+
 def _one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1

@@ -1,10 +1,8 @@
 """Which tokens of two tokenizers cover the same text.
 
-Both tokenizers read a space and the text.  Wherever tokens of both begin with a space
-at the same byte, the document is cut: between such anchors stand short windows, mostly
-single words, whose token ids repeat all over the corpus.  Each distinct window is
-aligned once and remembered.  Inside a window, tokens are grouped up to every byte at
-which a token of both tokenizers ends; the two tokens that end there are linked.
+Both tokenizers read a space and the text.  Tokens are grouped up to every byte at which
+a token of both tokenizers ends; the two tokens that end there are linked.  Texts are
+aligned many at a time with array operations.
 
 Tokenizer A is a byte-level BPE (tokenizers library), B a piece model (sentencepiece).
 """
@@ -14,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 from tidecast.llm.columns import whole_text
 from tidecast.llm.tokens import BatchEncoder, by_size, byte_letters, library_encoder
 
-BATCH_BYTES = 1_000_000  # text aligned at once; a longer document is aligned alone
-MOST_WINDOWS = 75_000  # remembered windows in a worker
-MOST_PIECES = 150_000  # remembered pieces of each tokenizer
+BATCH_BYTES = 250_000  # text aligned at once; a longer document is aligned alone
+BATCH_LINKS = 250_000  # links counted at once
+MOST_PIECES = 150_000  # remembered pieces of tokenizer A
 LINK = "<u8"  # a link is written as its A id times 2**32 plus its B id
 
 
@@ -44,96 +43,76 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return at[data[at - 1] != 32]
 
 
-@cache
-def piece_encoder(model: bytes) -> tuple[BatchEncoder, list[bytes]]:
-    """Encoder of a sentencepiece model for texts that begin with a space, and the bytes of each token.
-
-    No merge joins a word with a space after it, so words are encoded one by one.  A single
-    space that ends a text is a word too.  A word whose tokens spell something else (one
-    that holds the space mark itself) gets none."""
-    from sentencepiece import SentencePieceProcessor
-
-    pieces = SentencePieceProcessor(model_proto=model)
-    names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
-    if any("▁" in name.lstrip("▁") for name in names):
-        raise ValueError("the model has pieces of more than one word")
-    tokens = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-
-    space = [pieces.piece_to_id("▁")]  # the library puts no space before an empty text
+class WordEncoder(BatchEncoder):
+    """Encoder of a sentencepiece model for texts that begin with a space; ``tokens`` are the bytes of each token.
 
-    def encode(word: str) -> list[int]:
-        ids = pieces.encode(word[1:]) if len(word) > 1 else space
-        return ids if b"".join(tokens[i] for i in ids) == word.encode() else []
+    No merge joins a word with a space after it, so the distinct words of a batch are
+    encoded in one call.  A single space that ends a text is a word too.  A word whose
+    tokens spell something else (one that holds the space mark itself) gets none."""
 
-    return BatchEncoder(encode, word_starts, MOST_PIECES), tokens
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
 
+        self._model = SentencePieceProcessor(model_proto=model)
+        names = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        if any("▁" in name.lstrip("▁") for name in names):
+            raise ValueError("the model has pieces of more than one word")
+        self.tokens = [bytes([int(name[3:5], 16)]) if self._model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self._space = [self._model.piece_to_id("▁")]  # the library puts no space before an empty text
+        super().__init__(self._encode_word, word_starts)
 
-def write_numbers(numbers: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The decimal ``numbers``, each with its mark (a character code) behind, and where each one ends."""
-    powers = 10 ** np.arange(len(str(int(numbers.max(initial=0)))) - 1, -1, -1)
-    signs = np.empty((len(numbers), len(powers) + 1), dtype=np.uint8)
-    signs[:, :-1] = numbers[:, None] // powers % 10 + ord("0")
-    signs[:, -1] = marks
-    shown = np.ones(signs.shape, dtype=bool)
-    shown[:, :-2] = numbers[:, None] >= powers[:-1]
-    return signs[shown].tobytes(), np.cumsum(shown.sum(axis=1))
+    def _spell(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
+    def _encode_word(self, word: str) -> list[int]:
+        return self._encode_distinct(np.array([word.encode()], dtype=object))[0].tolist()
 
-def group_tokens(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """The groups of two token sequences over the same bytes, given the byte at which each token ends.
+    def _encode_distinct(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = [ids or self._space for ids in self._model.encode([word[1:] for word in pieces], num_threads=1)]
+        if self._spell(chain.from_iterable(found)) != b"".join(pieces):
+            found = [ids if self._spell(ids) == word else [] for ids, word in zip(found, pieces, strict=True)]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum())), sizes
 
-    Returns them as text ``a1,a2|b1;a3|b2;``, where each group's text ends, the byte
-    at which each group ends, and the links."""
-    ended = np.zeros(int(a_ends[-1]) + 1, dtype=np.int8)
-    ended[a_ends] += 1
-    ended[b_ends] += 1
-    a_last, b_last = np.flatnonzero(ended[a_ends] == 2), np.flatnonzero(ended[b_ends] == 2)  # last tokens of the groups
-    # A group's A ids come before its B ids, and both after those of the groups before it.
-    a_place = np.arange(len(a)) + np.repeat(np.append(0, b_last[:-1] + 1), np.diff(a_last, prepend=-1))
-    b_place = np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
-    numbers, marks = np.empty(len(a) + len(b), dtype=np.int64), np.full(len(a) + len(b), ord(","), dtype=np.uint8)
-    numbers[a_place], numbers[b_place] = a, b
-    marks[a_place[a_last]], marks[b_place[b_last]] = ord("|"), ord(";")
-    text, ends = write_numbers(numbers, marks)
-    return text, ends[b_place[b_last]], a_ends[a_last], (a[a_last].astype(LINK) << np.uint64(32)) | b[b_last].astype(LINK)
 
-
-def _runs(ids: np.ndarray, cuts: np.ndarray) -> pa.DictionaryArray:
-    """The ids between cuts as binary values, each distinct one held once."""
-    raw = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts * 4), pa.py_buffer(np.ascontiguousarray(ids))])
-    return raw.dictionary_encode()
+@cache
+def piece_encoder(model: bytes) -> tuple[BatchEncoder, list[bytes]]:
+    """Encoder of a sentencepiece model (see ``WordEncoder``), and the bytes of each token."""
+    encoder = WordEncoder(model)
+    return encoder, encoder.tokens
 
 
 class Aligner:
-    """Aligns batches of texts; remembers the windows it has seen."""
+    """Aligns batches of texts."""
 
     def __init__(self, definition: str, model: bytes):
         self._a, a_tokens = library_encoder(definition, MOST_PIECES), byte_level_tokens(definition)
         self._b, b_tokens = piece_encoder(model)
         self._sizes = [np.array([len(t) for t in tokens]) for tokens in (a_tokens, b_tokens)]
-        self._spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (a_tokens, b_tokens)]
-        self._known: dict[tuple[bytes, bytes], tuple[bytes, bytes]] = {}
-
-    def _groups(self, windows: list[tuple[bytes, bytes]]) -> list[tuple[bytes, bytes]]:
-        """Groups (as text) and links of each window of A and B ids; windows not seen before are aligned together."""
-        found = [self._known.get(window) for window in windows]
-        new = [i for i, known in enumerate(found) if known is None]
-        if not new:
-            return found
-        ids = [np.frombuffer(b"".join([windows[i][side] for i in new]), dtype=np.uint32) for side in (0, 1)]
-        ends = [np.cumsum(size[t]) for t, size in zip(ids, self._sizes, strict=True)]
-        text, text_ends, group_ends, links = group_tokens(*ids, *ends)
-        window_ends = ends[0][np.cumsum([len(windows[i][0]) // 4 for i in new]) - 1]
-        last = np.searchsorted(group_ends, window_ends)
-        packed, start, link = links.tobytes(), 0, 0
-        if len(self._known) + len(new) > MOST_WINDOWS:
-            self._known.clear()
-        for i, end, links_end in zip(new, text_ends[last].tolist(), ((last + 1) * 8).tolist(), strict=True):
-            found[i] = text[start:end], packed[link:links_end]
-            if end - start <= 200 and len(self._known) < MOST_WINDOWS:  # a long window seldom comes again
-                self._known[windows[i]] = found[i]
-            start, link = end, links_end
-        return found
+        written = [b"%d," % i for i in range(max(len(a_tokens), len(b_tokens)))]
+        self._written = np.array(written).view(np.uint8).reshape(len(written), -1)
+        self._lengths = np.array([len(w) for w in written])
+
+    def _group(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """The groups of two token sequences over the same bytes.
+
+        Returns them as text ``a1,a2|b1;a3|b2;``, where each group's text ends, the byte
+        at which each group ends, and the links."""
+        a_ends, b_ends = (np.cumsum(size[ids]) for ids, size in zip((a, b), self._sizes, strict=True))
+        ended = np.zeros(int(a_ends[-1]) + 1, dtype=np.int8)
+        ended[a_ends] += 1
+        ended[b_ends] += 1
+        a_last, b_last = np.flatnonzero(ended[a_ends] == 2), np.flatnonzero(ended[b_ends] == 2)  # last tokens of the groups
+        # A group's A ids come before its B ids, and both after those of the groups before it.
+        a_place = np.arange(len(a)) + np.repeat(np.append(0, b_last[:-1] + 1), np.diff(a_last, prepend=-1))
+        b_place = np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
+        numbers = np.empty(len(a) + len(b), dtype=np.uint32)
+        numbers[a_place], numbers[b_place] = a, b
+        signs, lengths = self._written[numbers], self._lengths[numbers]
+        for at, mark in (a_place[a_last], "|"), (b_place[b_last], ";"):
+            signs[at, lengths[at] - 1] = ord(mark)
+        text = signs[np.arange(signs.shape[1]) < lengths[:, None]].tobytes()
+        return text, np.cumsum(lengths)[b_place[b_last]], a_ends[a_last], (a[a_last].astype(LINK) << np.uint64(32)) | b[b_last].astype(LINK)
 
     def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
         """For each text its number of A and B tokens, its groups and its links.
@@ -146,29 +125,16 @@ class Aligner:
                  for (ids, starts), size in zip(encoded, self._sizes, strict=True)]
         good = spelt[0] & spelt[1]
         counts = [np.where(good, np.diff(starts), 0) for _, starts in encoded]
-        ids = [ids[np.repeat(good, np.diff(starts))] for ids, starts in encoded]
         groups, links = [b""] * len(texts), [b""] * len(texts)
         if not good.any():
             return *counts, groups, links
         # All good texts in a row cover the same bytes on both sides.
-        begins = [np.cumsum(size[t]) - size[t] for t, size in zip(ids, self._sizes, strict=True)]
-        marked = [np.flatnonzero(spaced[t]) for t, spaced in zip(ids, self._spaced, strict=True)]
-        begun = np.zeros(int(wanted[good].sum()) + 1, dtype=bool)
-        begun[begins[0][marked[0]]] = True
-        b_cuts = marked[1][begun[begins[1][marked[1]]]]
-        a_cuts = np.searchsorted(begins[0], begins[1][b_cuts])
-        runs = [_runs(t, np.append(cuts, len(t))) for t, cuts in zip(ids, (a_cuts, b_cuts), strict=True)]
-        a_run, b_run = (run.indices.to_numpy().astype(np.int64) for run in runs)
-        windows = pa.array(a_run * len(runs[1].dictionary) + b_run).dictionary_encode()
-        pairs = windows.dictionary.to_numpy()
-        a_bytes, b_bytes = (run.dictionary.to_numpy(zero_copy_only=False) for run in runs)
-        known = self._groups(list(zip(*(side[at] for side, at in zip((a_bytes, b_bytes), np.divmod(pairs, len(b_bytes)), strict=True)), strict=True)))
-        order = windows.indices.to_numpy().tolist()
-        first = np.searchsorted(b_cuts, np.append(0, np.cumsum(counts[1]))).tolist()
-        for row in np.flatnonzero(good).tolist():
-            inside = [known[w] for w in order[first[row]:first[row + 1]]]
-            groups[row] = b"".join([w[0] for w in inside])[:-1]
-            links[row] = b"".join([w[1] for w in inside])
+        text, text_ends, group_ends, linked = self._group(*(ids[np.repeat(good, np.diff(starts))] for ids, starts in encoded))
+        last = np.searchsorted(group_ends, np.cumsum(wanted[good]))  # last groups of the texts
+        packed, start, link = linked.tobytes(), 0, 0
+        for row, end, links_end in zip(np.flatnonzero(good).tolist(), text_ends[last].tolist(), ((last + 1) * 8).tolist(), strict=True):
+            groups[row], links[row] = text[start:end - 1], packed[link:links_end]
+            start, link = end, links_end
         return *counts, groups, links
 
 
@@ -181,7 +147,7 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, id_col: str
     """(doc_id, n_a, n_b, groups, links) of every row.
 
     ``groups`` lists the ids that cover the same bytes (``a1,a2|b1;a3|b2``), ``links``
-    the pairs of tokens that end together, packed as 64-bit numbers.  Special tokens
+    the pairs of tokens that end together, one for each group, packed as 64-bit numbers.  Special tokens
     written in a text are ordinary text.  A null or empty text, or one that the tokens of
     a side don't spell, has no tokens."""
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
@@ -209,7 +175,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     Linked tokens end with the same bytes, so there are never more pairs than the two
     vocabularies have bytes, whatever the size of the corpus."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in by_size(batch, text_column=0)):
+        for part in (part for batch in batches for part in by_size(batch, text_column=0, most=8 * BATCH_LINKS)):
             links, counts = np.unique(_unpack(part.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], names=["link", "n"])
 
@@ -228,10 +194,13 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<n_links:long,n_best:long,count_sum:long>")
     def rate(packed: pa.Array) -> pa.Array:
-        used, starts = _unpack(packed)
-        at = np.searchsorted(links, used)
-        sums = [np.diff(np.append(0, np.cumsum(values[at]))[starts]) for values in (best, n)]
-        return pa.StructArray.from_arrays([pa.array(v) for v in (np.diff(starts).astype(np.int64), *sums)], names=["n_links", "n_best", "count_sum"])
+        rated = [np.empty((3, 0), dtype=np.int64)]
+        for part in by_size(pa.RecordBatch.from_arrays([packed], names=["links"]), text_column=0, most=8 * BATCH_LINKS):
+            used, starts = _unpack(part.column(0))
+            at = np.searchsorted(links, used)
+            sums = [np.diff(np.append(0, np.cumsum(values[at]))[starts]) for values in (best, n)]
+            rated.append(np.array([np.diff(starts), *sums], dtype=np.int64))
+        return pa.StructArray.from_arrays([pa.array(v) for v in np.hstack(rated)], names=["n_links", "n_best", "count_sum"])
 
     kept = [c for c in aligned.columns if c != "links"]
     return aligned.select(*kept, rate("links").alias("rated")).select(*kept, "rated.*")

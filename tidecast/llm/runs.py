@@ -109,10 +109,10 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     files = tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode(), tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     groups = F.col("groups")
     aligned = cut_lineage(alignment.align_documents(_documents(spark, data_dir), *files).select(
-        "doc_id", "n_a", "n_b", F.when(groups == "", F.lit(0)).otherwise(F.size(F.split(groups, ";"))).cast("long").alias("n_groups"),
-        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "aligned-tokens")
+        "doc_id", "n_a", "n_b", F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "aligned-tokens")
+    # Every group ends with one link, so their numbers are the same.
     return alignment.rate_links(aligned, alignment.count_links(aligned)).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ class BatchEncoder:
                 self._known[piece] = ids
         return ids
 
+    def _encode_distinct(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and how many each piece has."""
+        distinct = list(map(self._ids, pieces))
+        return np.frombuffer(b"".join(distinct), dtype=np.uint32), np.fromiter(map(len, distinct), dtype=np.int64, count=len(distinct)) // 4
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin (with the end of the last)."""
         texts = texts.cast(pa.large_string())
@@ -72,9 +77,7 @@ class BatchEncoder:
         starts = np.sort(np.concatenate([self._cuts(data), bounds]))
         starts = starts[np.diff(starts, prepend=-1) > 0]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
-        distinct = list(map(self._ids, pieces.dictionary.to_numpy(zero_copy_only=False)))
-        sizes = np.fromiter(map(len, distinct), dtype=np.int64, count=len(distinct)) // 4
-        source = np.frombuffer(b"".join(distinct), dtype=np.uint32)
+        source, sizes = self._encode_distinct(pieces.dictionary.to_numpy(zero_copy_only=False))
         order = pieces.indices.to_numpy()
         counts = sizes[order]
         ends = np.cumsum(counts)
